@@ -117,6 +117,33 @@ def is_option_shaped(name: Column) -> Column:
     )
 
 
+def option_expiry(name: Column) -> Column:
+    """Expiry date of a name with at least four dash parts (upper-cased), else null."""
+    parts = F.split(F.upper(name), "-")
+    return F.when(F.size(parts) >= 4, _expiry_date(F.element_at(parts, -3)))
+
+
+def expiry_from_text(exp: Column) -> Column:
+    """Date from expiry text such as 5JUN26 or 26JUN26 (upper-cased first)."""
+    return _expiry_date(F.upper(exp))
+
+
+def _expiry_date(exp: Column) -> Column:
+    """Date from d or dd, three-letter English month, two-digit year (20YY)."""
+    pattern = r"^(\d{1,2})([A-Z]{3})(\d{2})$"
+    m = F.regexp_extract(exp, pattern, 2)
+    pos = F.instr(F.lit(MONTHS), m)
+    month = F.when((F.length(m) == 3) & (pos > 0) & ((pos - 1) % 3 == 0), (pos + 2) / 3)
+    day = F.regexp_extract(exp, pattern, 1)
+    year = F.regexp_extract(exp, pattern, 3)
+    return F.when(
+        month.isNotNull(),
+        F.try_to_date(
+            F.format_string("20%s-%02d-%02d", year, month.cast("int"), day.try_cast("int")), "yyyy-MM-dd"
+        ),
+    )
+
+
 def option_contract(name: Column) -> Column:
     """Parse an option name into struct(name, underlying, expiry_date, strike, option_type).
 

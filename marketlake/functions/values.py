@@ -141,3 +141,96 @@ def level_struct(level: Column) -> tuple[Column, Column]:
         & ~bad_a
     )
     return F.struct(price.alias("price"), amount.alias("amount")), F.coalesce(ok, F.lit(False))
+
+
+# -- staged reads ----------------------------------------------------------------
+#
+# A normalizer reads dozens of fields, and each rule asks for a field's type
+# several times.  Written inline, that makes one projection far beyond the
+# JVM's method-size limit for generated code.  ``FieldReader`` instead
+# extracts every path once and classifies it once, in two narrow projections,
+# and the rules then refer to those columns.
+
+
+class Field:
+    """A staged JSON value: variant ``v``, scalar type ``t`` and text ``s``."""
+
+    def __init__(self, v: Column, t: Column | None, s: Column | None):
+        self.v, self.t, self.s = v, t, s
+
+    def is_null(self) -> Column:
+        return self.v.isNull() | (self.t == "VOID")
+
+    def is_number(self) -> Column:
+        return F.coalesce(self.t.isin("BIGINT", "DOUBLE", "FLOAT") | self.t.startswith("DECIMAL"), F.lit(False))
+
+    def is_string(self) -> Column:
+        return F.coalesce(self.t == "STRING", F.lit(False))
+
+    def text(self) -> Column:
+        """Any non-null scalar as text."""
+        return F.when(~self.is_null(), self.s)
+
+    def string_only(self) -> Column:
+        return F.when(self.is_string(), self.s)
+
+    def double(self) -> tuple[Column, Column]:
+        """(value, bad) as in :func:`as_double`."""
+        numeric_text = self.is_string() & F.coalesce(self.s.rlike(NUMERIC_TEXT), F.lit(False))
+        value = F.when(self.is_number(), F.try_variant_get(self.v, "$", "double")).when(
+            numeric_text, F.trim(self.s).try_cast("double")
+        )
+        bad = F.coalesce(~self.is_null() & ~self.is_number() & ~numeric_text, F.lit(False))
+        return value, bad
+
+    def long(self) -> Column:
+        """Integral numbers and digit strings; anything else null."""
+        integral = (self.t == "BIGINT") | (self.t.startswith("DECIMAL") & self.t.endswith(",0)"))
+        digits = self.is_string() & self.s.rlike(INTEGER_TEXT)
+        return F.when(integral, F.try_variant_get(self.v, "$", "bigint")).when(
+            digits, F.trim(self.s).try_cast("bigint")
+        )
+
+    def boolean(self) -> Column:
+        return F.when(self.t == "BOOLEAN", F.try_variant_get(self.v, "$", "boolean"))
+
+    def epoch_ms(self, truncate: bool = False) -> Column:
+        ms = F.try_variant_get(self.v, "$", "double")
+        micros = F.floor(ms).cast("bigint") * 1000 if truncate else F.round(ms * 1000).cast("bigint")
+        exact = F.when(self.t == "BIGINT", F.try_variant_get(self.v, "$", "bigint") * 1000)
+        return F.when(self.is_number(), F.timestamp_micros(F.coalesce(exact, micros)))
+
+
+class FieldReader:
+    """Collects the JSON paths a normalizer reads and stages them."""
+
+    def __init__(self, base: str = "e"):
+        self.base = base
+        self.paths: dict[tuple[str, bool], int] = {}
+
+    def __call__(self, path: str, scalar: bool = True) -> Field:
+        key = (path, scalar)
+        if key not in self.paths:
+            self.paths[key] = len(self.paths)
+        i = self.paths[key]
+        if scalar:
+            return Field(F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}"))
+        return Field(F.col(f"_v{i}"), None, None)
+
+    def stage(self, df):
+        base = F.col(self.base)
+        df = df.select("*", *[field(base, p).alias(f"_v{i}") for (p, _), i in self.paths.items()])
+        scalars = [(i) for (p, sc), i in self.paths.items() if sc]
+        return df.select(
+            "*",
+            *[json_type(F.col(f"_v{i}")).alias(f"_t{i}") for i in scalars],
+            *[F.try_variant_get(F.col(f"_v{i}"), "$", "string").alias(f"_s{i}") for i in scalars],
+        )
+
+    def staged_columns(self) -> list[str]:
+        out = []
+        for (p, sc), i in self.paths.items():
+            out.append(f"_v{i}")
+            if sc:
+                out += [f"_t{i}", f"_s{i}"]
+        return out

@@ -27,37 +27,22 @@ from marketlake.sources.responses import CONTEXT
 E = F.col("e")
 
 
-def _f(path: str, base: Column = E) -> Column:
-    return V.field(base, path)
+def _reason(checks: list[tuple[Column, str]]) -> Column:
+    return F.coalesce(*[F.when(F.coalesce(c, F.lit(False)), F.lit(text)) for c, text in checks])
 
 
-def _numbers(names: list[str], base: Column = E, prefix: str = "$.") -> tuple[dict, list]:
+def _numbers(r: V.FieldReader, names: list[str], prefix: str = "$.") -> tuple[dict, list]:
     cols, bads = {}, []
     for name in names:
-        value, bad = V.as_double(_f(prefix + name, base))
+        value, bad = r(prefix + name).double()
         cols[name] = value
-        bads.append((bad, f"{name} is not a number"))
-    return cols, bads
-
-
-def _nested_numbers(obj: str, names: list[str]) -> tuple[dict, list]:
-    """Numbers inside a nested object; a non-object gives nulls, not rejects."""
-    base = _f(f"$.{obj}")
-    ok = V.is_object(base)
-    cols, bads = {}, []
-    for name in names:
-        value, bad = V.as_double(V.field(base, f"$.{name}"))
-        cols[name] = F.when(ok, value)
-        bads.append((ok & bad, f"{obj}.{name} is not a number"))
+        bads.append((bad, f"{prefix[2:]}{name} is not a number"))
     return cols, bads
 
 
-def _reason(checks: list[tuple[Column, str]]) -> Column:
-    return F.coalesce(*[F.when(F.coalesce(c, F.lit(False)), F.lit(text)) for c, text in checks])
-
-
 def _finish(
     units: DataFrame,
+    r: V.FieldReader,
     columns: dict[str, Column],
     reject: Column,
     in_scope: Column | None = None,
@@ -73,7 +58,8 @@ def _finish(
     outcome = outcome.when(reject.isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted"))
     started = F.col("run_started_at")
     context = [c for c in CONTEXT if c not in columns]
-    return units.select(
+    staged = r.stage(units)
+    return staged.select(
         *context,
         "fail_stage",
         "fail_reason",
@@ -86,13 +72,9 @@ def _finish(
     )
 
 
-def _text(path: str, base: Column = E) -> Column:
-    return V.as_text(_f(path, base))
-
-
-def _name_or_request() -> Column:
+def _name_or_request(r: V.FieldReader) -> Column:
     """Result's instrument_name, or the trimmed, upper-cased requested symbol."""
-    name = _text("$.instrument_name")
+    name = r("$.instrument_name").text()
     fallback = F.upper(S.strip_ws(F.col("requested_symbol")))
     return F.when(F.coalesce(name, F.lit("")) != "", name).otherwise(fallback)
 
@@ -104,13 +86,12 @@ TRADE_NUMBERS = ["price", "amount", "mark_price", "index_price", "iv"]
 
 def normalize_trades(units: DataFrame) -> DataFrame:
     """Trade tape rows; prefix-scoped, signed amount and notional added."""
-    name = _text("$.instrument_name")
-    trade_id = _text("$.trade_id")
-    ts = _f("$.timestamp")
-    nums, bads = _numbers(TRADE_NUMBERS)
-    seq, _ = V.as_long(_f("$.trade_seq"))
-    tick, _ = V.as_long(_f("$.tick_direction"))
-    direction = _text("$.direction")
+    r = V.FieldReader()
+    name = r("$.instrument_name").text()
+    trade_id = r("$.trade_id").text()
+    ts = r("$.timestamp")
+    nums, bads = _numbers(r, TRADE_NUMBERS)
+    direction = r("$.direction").text()
     side = F.lower(S.strip_ws(direction))
     amount = nums["amount"]
     cols = {
@@ -120,14 +101,17 @@ def normalize_trades(units: DataFrame) -> DataFrame:
         "instrument_name": name,
         "instrument_type": S.instrument_type(name, F.col("kind")),
         "trade_id": trade_id,
-        "trade_sequence": seq,
-        "exchange_timestamp": V.as_epoch_ms(ts),
-        **{k: nums[k] for k in ["price", "amount"]},
+        "trade_sequence": r("$.trade_seq").long(),
+        "exchange_timestamp": ts.epoch_ms(),
+        "price": nums["price"],
+        "amount": amount,
         "direction": direction,
-        "tick_direction": tick,
-        **{k: nums[k] for k in ["mark_price", "index_price", "iv"]},
-        "liquidation": _text("$.liquidation"),
-        "block_trade_id": _text("$.block_trade_id"),
+        "tick_direction": r("$.tick_direction").long(),
+        "mark_price": nums["mark_price"],
+        "index_price": nums["index_price"],
+        "iv": nums["iv"],
+        "liquidation": r("$.liquidation").text(),
+        "block_trade_id": r("$.block_trade_id").text(),
         "signed_amount": F.when(side == "buy", amount).when(side == "sell", -amount),
         "notional": nums["price"] * amount,
     }
@@ -135,11 +119,11 @@ def normalize_trades(units: DataFrame) -> DataFrame:
         [
             (F.coalesce(name, F.lit("")) == "", "instrument_name is missing"),
             (F.coalesce(trade_id, F.lit("")) == "", "trade_id is missing"),
-            (~F.coalesce(V.is_number(ts), F.lit(False)), "timestamp is not a JSON number"),
+            (~ts.is_number(), "timestamp is not a JSON number"),
             *bads,
         ]
     )
-    return _finish(units, cols, reject, S.in_scope(name, F.col("requested_currency")))
+    return _finish(units, r, cols, reject, S.in_scope(name, F.col("requested_currency")))
 
 
 # -- option chain summaries ------------------------------------------------
@@ -164,30 +148,31 @@ SUMMARY_NUMBERS = [
 
 def normalize_option_summaries(units: DataFrame) -> DataFrame:
     """Option chain rows; currency is the requested one and mid is copied."""
-    raw_name = _f("$.instrument_name")
-    name = V.as_text(raw_name)
-    nums, bads = _numbers(SUMMARY_NUMBERS)
+    r = V.FieldReader()
+    raw_name = r("$.instrument_name")
+    name = raw_name.text()
+    nums, bads = _numbers(r, SUMMARY_NUMBERS)
     cols = {
         "currency": F.col("requested_currency"),
         "requested_currency": F.col("requested_currency"),
         "source_currency": S.endpoint_currency(F.col("requested_currency")),
         "instrument_name": name,
-        "base_currency": _text("$.base_currency"),
-        "quote_currency": _text("$.quote_currency"),
+        "base_currency": r("$.base_currency").text(),
+        "quote_currency": r("$.quote_currency").text(),
         "instrument_type": F.lit("option"),
-        "exchange_creation_time": V.as_epoch_ms(_f("$.creation_timestamp")),
+        "exchange_creation_time": r("$.creation_timestamp").epoch_ms(),
         **{k: nums[k] for k in SUMMARY_NUMBERS[:6]},
-        "underlying_index": _text("$.underlying_index"),
+        "underlying_index": r("$.underlying_index").text(),
         **{k: nums[k] for k in SUMMARY_NUMBERS[6:]},
     }
     reject = _reason(
         [
-            (~V.is_string(raw_name), "instrument_name is not a string"),
+            (~raw_name.is_string(), "instrument_name is not a string"),
             (~S.is_option_shaped(name), "instrument_name is not an option name"),
             *bads,
         ]
     )
-    return _finish(units, cols, reject, S.in_scope(name, F.col("requested_currency")))
+    return _finish(units, r, cols, reject, S.in_scope(name, F.col("requested_currency")))
 
 
 # -- per-contract option tickers and books ----------------------------------
@@ -214,20 +199,25 @@ GREEKS = ["delta", "gamma", "theta", "vega", "rho"]
 
 
 def normalize_option_tickers(units: DataFrame) -> DataFrame:
-    """Per-contract quotes with flattened daily stats and Greeks."""
-    name = _name_or_request()
-    nums, bads = _numbers(TICKER_NUMBERS)
-    stats, stat_bads = _nested_numbers("stats", STATS)
-    greeks, greek_bads = _nested_numbers("greeks", GREEKS)
+    """Per-contract quotes with flattened daily stats and Greeks.
+
+    Stats and Greeks are read by nested path, so a non-object ``stats`` or
+    ``greeks`` simply yields nulls.
+    """
+    r = V.FieldReader()
+    name = _name_or_request(r)
+    nums, bads = _numbers(r, TICKER_NUMBERS)
+    stats, stat_bads = _numbers(r, STATS, "$.stats.")
+    greeks, greek_bads = _numbers(r, GREEKS, "$.greeks.")
     cols = {
         "currency": S.currency_of(name),
         "instrument_name": name,
         "instrument_type": F.lit("option"),
-        "exchange_creation_time": V.as_epoch_ms(_f("$.creation_timestamp")),
-        "exchange_timestamp": V.as_epoch_ms(_f("$.timestamp")),
-        "state": _text("$.state"),
+        "exchange_creation_time": r("$.creation_timestamp").epoch_ms(),
+        "exchange_timestamp": r("$.timestamp").epoch_ms(),
+        "state": r("$.state").text(),
         **{k: nums[k] for k in TICKER_NUMBERS[:12]},
-        "underlying_index": _text("$.underlying_index"),
+        "underlying_index": r("$.underlying_index").text(),
         **{k: nums[k] for k in TICKER_NUMBERS[12:]},
         **stats,
         **greeks,
@@ -235,7 +225,7 @@ def normalize_option_tickers(units: DataFrame) -> DataFrame:
     reject = _reason(
         [(~S.is_option_shaped(name), "instrument_name is not an option name"), *bads, *stat_bads, *greek_bads]
     )
-    return _finish(units, cols, reject)
+    return _finish(units, r, cols, reject)
 
 
 BOOK_NUMBERS = [
@@ -273,20 +263,21 @@ def _kept_levels(side: Column) -> Column:
 
 def normalize_option_books(units: DataFrame) -> DataFrame:
     """Option depth: well-formed levels kept and counted, best quotes copied."""
-    name = _name_or_request()
-    ts = _f("$.timestamp")
-    nums, bads = _numbers(BOOK_NUMBERS)
-    stats, stat_bads = _nested_numbers("stats", STATS)
-    greeks, greek_bads = _nested_numbers("greeks", GREEKS)
-    bids = _kept_levels(_f("$.bids"))
-    asks = _kept_levels(_f("$.asks"))
+    r = V.FieldReader()
+    name = _name_or_request(r)
+    ts = r("$.timestamp")
+    nums, bads = _numbers(r, BOOK_NUMBERS)
+    stats, stat_bads = _numbers(r, STATS, "$.stats.")
+    greeks, greek_bads = _numbers(r, GREEKS, "$.greeks.")
+    bids = _kept_levels(r("$.bids", scalar=False).v)
+    asks = _kept_levels(r("$.asks", scalar=False).v)
     cols = {
         "currency": S.currency_of(name),
         "instrument_name": name,
         "instrument_type": F.lit("option"),
-        "exchange_timestamp": V.as_epoch_ms(ts),
+        "exchange_timestamp": ts.epoch_ms(),
         "fetch_duration_s": F.coalesce(F.col("fetch_duration_s"), F.lit(0.0)),
-        "state": _text("$.state"),
+        "state": r("$.state").text(),
         "bids": bids,
         "asks": asks,
         "bid_levels": F.size(bids).cast("bigint"),
@@ -294,18 +285,18 @@ def normalize_option_books(units: DataFrame) -> DataFrame:
         **nums,
         **stats,
         **greeks,
+        "depth": F.col("depth"),
     }
-    cols["depth"] = F.col("depth")
     reject = _reason(
         [
             (~S.is_option_shaped(name), "instrument_name is not an option name"),
-            (~F.coalesce(V.is_number(ts), F.lit(False)), "timestamp is not a JSON number"),
+            (~ts.is_number(), "timestamp is not a JSON number"),
             *bads,
             *stat_bads,
             *greek_bads,
         ]
     )
-    return _finish(units, cols, reject)
+    return _finish(units, r, cols, reject)
 
 
 # -- futures summaries -----------------------------------------------------
@@ -329,21 +320,22 @@ FUTURE_NUMBERS = [
 
 def normalize_futures_summaries(units: DataFrame) -> DataFrame:
     """Dated futures and perpetuals with a computed mid price."""
-    name = _text("$.instrument_name")
-    nums, bads = _numbers(FUTURE_NUMBERS)
+    r = V.FieldReader()
+    name = r("$.instrument_name").text()
+    nums, bads = _numbers(r, FUTURE_NUMBERS)
     cols = {
         "currency": S.currency_of(name),
         "requested_currency": F.col("requested_currency"),
         "source_currency": S.endpoint_currency(F.col("requested_currency")),
         "instrument_name": name,
         "instrument_type": F.when(name.endswith("-PERPETUAL"), F.lit("perp")).otherwise(F.lit("future")),
-        "exchange_creation_time": V.as_epoch_ms(_f("$.creation_timestamp")),
+        "exchange_creation_time": r("$.creation_timestamp").epoch_ms(),
         "bid_price": nums["bid_price"],
         "ask_price": nums["ask_price"],
         "mid_price": (nums["bid_price"] + nums["ask_price"]) / 2,
         **{k: nums[k] for k in FUTURE_NUMBERS[2:]},
     }
-    return _finish(units, cols, _reason(bads), S.in_scope(name, F.col("requested_currency")))
+    return _finish(units, r, cols, _reason(bads), S.in_scope(name, F.col("requested_currency")))
 
 
 # -- perpetual books -------------------------------------------------------
@@ -361,11 +353,12 @@ def _strict_levels(side: Column) -> tuple[Column, Column]:
 
 def normalize_perp_books(units: DataFrame) -> DataFrame:
     """Perpetual books; one malformed level rejects the snapshot."""
-    ts = _f("$.timestamp")
-    bids, bids_ok = _strict_levels(_f("$.bids"))
-    asks, asks_ok = _strict_levels(_f("$.asks"))
-    nums, bads = _numbers(PERP_NUMBERS)
-    name = _text("$.instrument_name")
+    r = V.FieldReader()
+    ts = r("$.timestamp")
+    bids, bids_ok = _strict_levels(r("$.bids", scalar=False).v)
+    asks, asks_ok = _strict_levels(r("$.asks", scalar=False).v)
+    nums, bads = _numbers(r, PERP_NUMBERS)
+    name = r("$.instrument_name").text()
     symbol = F.when(F.coalesce(name, F.lit("")) != "", name).otherwise(
         S.canonical_symbol(F.col("requested_symbol"))
     )
@@ -374,7 +367,7 @@ def normalize_perp_books(units: DataFrame) -> DataFrame:
         "exchange": F.lit(L.EXCHANGE),
         "symbol": symbol,
         "instrument_type": F.lit("perp"),
-        "event_time": V.as_epoch_ms(ts, truncate=True),
+        "event_time": ts.epoch_ms(truncate=True),
         "depth": F.col("depth"),
         "bids": bids,
         "asks": asks,
@@ -384,14 +377,14 @@ def normalize_perp_books(units: DataFrame) -> DataFrame:
     }
     reject = _reason(
         [
-            (~F.coalesce(V.is_number(ts), F.lit(False)), "timestamp is not a JSON number"),
+            (~ts.is_number(), "timestamp is not a JSON number"),
             (~bids_ok, "bids missing, not a list or with a malformed level"),
             (~asks_ok, "asks missing, not a list or with a malformed level"),
             (symbol.isNull(), "symbol is empty"),
             *bads,
         ]
     )
-    return _finish(units, cols, reject)
+    return _finish(units, r, cols, reject)
 
 
 # -- instrument metadata ---------------------------------------------------
@@ -412,25 +405,26 @@ INSTRUMENT_NUMBERS = ["tick_size", "contract_size", "min_trade_amount", "strike"
 
 def normalize_instruments(units: DataFrame) -> DataFrame:
     """Daily contract reference rows; kind 'future' goes to its own dataset."""
-    raw_name = _f("$.instrument_name")
-    name = V.as_string_only(raw_name)
-    nums, bads = _numbers(INSTRUMENT_NUMBERS)
-    kind = _text("$.kind")
+    r = V.FieldReader()
+    raw_name = r("$.instrument_name")
+    name = raw_name.string_only()
+    nums, bads = _numbers(r, INSTRUMENT_NUMBERS)
+    kind = r("$.kind").text()
     cols = {
         "dataset": F.when(kind == "future", F.lit("future")).otherwise(F.lit("default")),
         "instrument_name": name,
-        **{k: _text(f"$.{k}") for k in INSTRUMENT_TEXT},
+        **{k: r(f"$.{k}").text() for k in INSTRUMENT_TEXT},
         "tick_size": nums["tick_size"],
         "contract_size": nums["contract_size"],
         "min_trade_amount": nums["min_trade_amount"],
-        "is_active": V.as_boolean(_f("$.is_active")),
-        "creation_timestamp": V.as_epoch_ms(_f("$.creation_timestamp")),
-        "expiration_timestamp": V.as_epoch_ms(_f("$.expiration_timestamp")),
-        "option_type": _text("$.option_type"),
+        "is_active": r("$.is_active").boolean(),
+        "creation_timestamp": r("$.creation_timestamp").epoch_ms(),
+        "expiration_timestamp": r("$.expiration_timestamp").epoch_ms(),
+        "option_type": r("$.option_type").text(),
         "strike": nums["strike"],
     }
     reject = _reason([(F.coalesce(name, F.lit("")) == "", "instrument_name is not a non-empty string"), *bads])
-    return _finish(units, cols, reject, S.in_scope(V.as_text(raw_name), F.col("requested_currency")))
+    return _finish(units, r, cols, reject, S.in_scope(raw_name.text(), F.col("requested_currency")))
 
 
 # -- index prices ----------------------------------------------------------
@@ -438,23 +432,22 @@ def normalize_instruments(units: DataFrame) -> DataFrame:
 
 def normalize_index_prices(units: DataFrame) -> DataFrame:
     """One price per index per minute; the price must be a JSON number."""
-    price = _f("$.index_price")
+    r = V.FieldReader()
+    price = r("$.index_price")
+    value = F.when(price.is_number(), F.try_variant_get(price.v, "$", "double"))
     minute = L.snapshot_minute(F.col("run_started_at"))
-    cols = {
-        "index_name": F.lower(S.strip_ws(F.col("requested_symbol"))),
-        "event_time": minute,
-        "price": F.when(V.is_number(price), F.try_variant_get(price, "$", "double")),
-    }
-    reject = _reason([(~F.coalesce(V.is_number(price), F.lit(False)), "index_price is not a JSON number")])
+    index_name = F.lower(S.strip_ws(F.col("requested_symbol")))
+    cols = {"index_name": index_name, "event_time": minute, "price": value}
+    reject = _reason([(~price.is_number(), "index_price is not a JSON number")])
     payload = F.to_variant_object(
         F.struct(
-            F.lower(S.strip_ws(F.col("requested_symbol"))).alias("index_name"),
-            F.try_variant_get(price, "$", "double").alias("price"),
-            F.date_format(minute, "yyyy-MM-dd'T'HH:mm:ssXXX").alias("snapshot_time"),
+            index_name.alias("index_name"),
+            value.alias("price"),
+            F.date_format(minute, "yyyy-MM-dd'T'HH:mm:ss'+00:00'").alias("snapshot_time"),
             F.lit(L.FEED_SOURCES["index_price"]).alias("source"),
         )
     )
-    return _finish(units, cols, reject, payload=payload)
+    return _finish(units, r, cols, reject, payload=payload)
 
 
 # -- volatility candles ----------------------------------------------------
@@ -462,13 +455,14 @@ def normalize_index_prices(units: DataFrame) -> DataFrame:
 
 def normalize_vol_candles(units: DataFrame) -> DataFrame:
     """[ms, open, high, low, close] arrays -> OHLC rows (extra values ignored)."""
-    arr = V.as_array(E)
-    first = F.get(arr, 0)
-    ohlc = [V.as_double(F.get(arr, i)) for i in range(1, 5)]
+    r = V.FieldReader()
+    first = r("$[0]")
+    ohlc = [r(f"$[{i}]").double() for i in range(1, 5)]
+    size = F.size(V.as_array(E))
     cols = {
         "currency": F.col("requested_currency"),
         "source_currency": S.endpoint_currency(F.col("requested_currency")),
-        "timestamp": V.as_epoch_ms(first),
+        "timestamp": first.epoch_ms(),
         "open": ohlc[0][0],
         "high": ohlc[1][0],
         "low": ohlc[2][0],
@@ -477,15 +471,15 @@ def normalize_vol_candles(units: DataFrame) -> DataFrame:
     }
     reject = _reason(
         [
-            (F.size(arr) < 5, "candle has fewer than five values"),
-            (~F.coalesce(V.is_number(first), F.lit(False)), "candle time is not a JSON number"),
+            (size < 5, "candle has fewer than five values"),
+            (~first.is_number(), "candle time is not a JSON number"),
             *[
                 ((bad | value.isNull()), f"{k} is not a number")
                 for k, (value, bad) in zip(["open", "high", "low", "close"], ohlc)
             ],
         ]
     )
-    return _finish(units, cols, reject)
+    return _finish(units, r, cols, reject)
 
 
 NORMALIZERS = {
