@@ -24,7 +24,9 @@ from marketlake.functions import symbols as S
 from marketlake.functions import values as V
 from marketlake.sources.responses import CONTEXT
 
-E = F.col("e")
+def _e() -> Column:
+    """The element being normalized (a variant)."""
+    return F.col("e")
 
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
@@ -46,7 +48,7 @@ def _finish(
     columns: dict[str, Column],
     reject: Column,
     in_scope: Column | None = None,
-    payload: Column = E,
+    payload: Column | None = None,
 ) -> DataFrame:
     outcome = (
         F.when(F.col("fail_stage").isNotNull(), F.lit("failed"))
@@ -68,7 +70,7 @@ def _finish(
         F.when(outcome == "rejected", reject).alias("reject_reason"),
         *L.lineage_columns(started, F.col("feed")),
         *[c.alias(n) for n, c in columns.items()],
-        F.when(F.col("e").isNotNull(), L.payload_hash(payload)).alias("raw_payload_hash"),
+        F.when(F.col("e").isNotNull(), L.payload_hash(_e() if payload is None else payload)).alias("raw_payload_hash"),
     )
 
 
@@ -458,7 +460,7 @@ def normalize_vol_candles(units: DataFrame) -> DataFrame:
     r = V.FieldReader()
     first = r("$[0]")
     ohlc = [r(f"$[{i}]").double() for i in range(1, 5)]
-    size = F.size(V.as_array(E))
+    size = F.size(V.as_array(_e()))
     cols = {
         "currency": F.col("requested_currency"),
         "source_currency": S.endpoint_currency(F.col("requested_currency")),
