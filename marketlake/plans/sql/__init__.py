@@ -1,0 +1,17 @@
+"""Reference SQL files for jobs whose result plain SQL can state."""
+
+from __future__ import annotations
+
+import os
+
+FOLDER = os.path.dirname(os.path.abspath(__file__))
+
+
+def reference_sql(name: str) -> str:
+    """Text of the reference SQL for job ``name``."""
+    with open(os.path.join(FOLDER, f"{name}.sql")) as fh:
+        return fh.read()
+
+
+def available() -> list[str]:
+    return sorted(f[:-4] for f in os.listdir(FOLDER) if f.endswith(".sql"))

@@ -48,7 +48,8 @@ def dedupe_trades_global(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     df = in_scope(tape(spark, base_dir))
     cols = ["requested_currency", "exchange_timestamp", "price", "amount", "direction", "mark_price", "ingested_at"]
-    ranking = F.struct("ingested_at", "snapshot_time", "run_id")
+    # Copies tied on arrival are ordered by their values too, so the winner is deterministic.
+    ranking = F.struct("ingested_at", "snapshot_time", "run_id", "exchange_timestamp", "price", "amount", "direction", "mark_price")
     return df.groupBy(*TRADE_KEY).agg(
         F.max_by(F.struct(*cols), ranking).alias("_w"),
         F.min("snapshot_time").alias("first_seen"),
