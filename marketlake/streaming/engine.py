@@ -33,7 +33,7 @@ def file_stream(
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """One stored table of ``base_dir`` read as a file stream."""
-    return file_stream(spark, base_dir, schema, pattern=f"{name}.parquet")
+    return file_stream(spark, base_dir, schema, pattern=f"{name}*.parquet")
 
 
 def run_until_drained(
