@@ -111,8 +111,8 @@ def is_option_shaped(name: Column) -> Column:
     parts = F.split(name, "-")
     return F.coalesce(
         (F.size(parts) >= 4)
-        & F.element_at(parts, -1).isin("C", "P")
-        & F.element_at(parts, -2).rlike(r"^(\d+\.?\d*|\.\d+)$"),
+        & F.try_element_at(parts, F.lit(-1)).isin("C", "P")
+        & F.try_element_at(parts, F.lit(-2)).rlike(r"^(\d+\.?\d*|\.\d+)$"),
         F.lit(False),
     )
 
@@ -120,7 +120,7 @@ def is_option_shaped(name: Column) -> Column:
 def option_expiry(name: Column) -> Column:
     """Expiry date of a name with at least four dash parts (upper-cased), else null."""
     parts = F.split(F.upper(name), "-")
-    return F.when(F.size(parts) >= 4, _expiry_date(F.element_at(parts, -3)))
+    return F.when(F.size(parts) >= 4, _expiry_date(F.try_element_at(parts, F.lit(-3))))
 
 
 def expiry_from_text(exp: Column) -> Column:
@@ -154,7 +154,7 @@ def option_contract(name: Column) -> Column:
     up = F.upper(name)
     parts = F.split(up, "-")
     n = F.size(parts)
-    exp = F.element_at(parts, -3)
+    exp = F.try_element_at(parts, F.lit(-3))
     m = F.regexp_extract(exp, r"^(\d{1,2})([A-Z]{3})(\d{2})$", 2)
     pos = F.instr(F.lit(MONTHS), m)
     month = F.when((F.length(m) == 3) & (pos > 0) & ((pos - 1) % 3 == 0), (pos + 2) / 3)
@@ -164,9 +164,9 @@ def option_contract(name: Column) -> Column:
         F.format_string("20%s-%02d-%02d", year, month.cast("int"), day.try_cast("int")),
         "yyyy-MM-dd",
     )
-    strike_text = F.element_at(parts, -2)
+    strike_text = F.try_element_at(parts, F.lit(-2))
     strike = F.when(strike_text.rlike(r"^(\d+\.?\d*|\.\d+)$"), strike_text.try_cast("double"))
-    side = F.element_at(parts, -1)
+    side = F.try_element_at(parts, F.lit(-1))
     option_type = F.when(side == "C", F.lit("call")).when(side == "P", F.lit("put"))
     ok = (n >= 4) & month.isNotNull() & expiry.isNotNull() & strike.isNotNull() & option_type.isNotNull()
     return F.when(

@@ -226,7 +226,7 @@ def futures_basis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Basis of each dated future to its index, annualized, per collection minute."""
     fut = normalize_feed(replies(spark, base_dir), "futures_summary").where(F.col("outcome") == "accepted")
     fut = latest_by_key(fut, ["instrument_name", "snapshot_time"], capture_order("pos"))
-    expiry_text = F.element_at(F.split("instrument_name", "-"), 2)
+    expiry_text = F.try_element_at(F.split("instrument_name", "-"), F.lit(2))
     expiry = S.expiry_from_text(expiry_text)
     fut = fut.where(~F.col("instrument_name").endswith("-PERPETUAL")).select(
         "instrument_name",
