@@ -234,3 +234,26 @@ class FieldReader:
             if sc:
                 out += [f"_t{i}", f"_s{i}"]
         return out
+
+
+#: Schema of a book side whose every level is an array of JSON numbers.
+NUMERIC_LEVELS = r"^ARRAY<ARRAY<(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))>>$"
+
+
+def numeric_levels(side: Column) -> tuple[Column, Column]:
+    """Fast read of a side made only of numeric arrays.
+
+    Returns (levels, complete): ``complete`` is true when the side's schema
+    proves every value is a JSON number and every level has a price and an
+    amount; the typed read then yields the levels without per-level
+    lambdas.  Sides with strings, booleans, nulls or short levels take the
+    per-level path instead.
+    """
+    typed = F.try_variant_get(side, "$", "array<array<double>>")
+    numeric = F.coalesce(json_type(side).rlike(NUMERIC_LEVELS), F.lit(False))
+    complete = numeric & F.coalesce(
+        F.forall(typed, lambda lv: (F.size(lv) >= 2) & F.get(lv, 0).isNotNull() & F.get(lv, 1).isNotNull()),
+        F.lit(False),
+    )
+    levels = F.transform(typed, lambda lv: F.struct(F.get(lv, 0).alias("price"), F.get(lv, 1).alias("amount")))
+    return levels, complete

@@ -257,10 +257,12 @@ def _level_pair(lv: Column) -> Column:
 
 def _kept_levels(side: Column) -> Column:
     """Well-formed levels of a side, in order; malformed ones skipped, missing side empty."""
+    fast, complete = V.numeric_levels(side)
     arr = F.coalesce(V.as_array(side), F.array().cast("array<variant>"))
     pairs = F.transform(arr, _level_pair)
     kept = F.filter(pairs, lambda p: p.getField("ok"))
-    return F.transform(kept, lambda p: p.getField("level"))
+    slow = F.transform(kept, lambda p: p.getField("level"))
+    return F.when(complete, fast).otherwise(slow)
 
 
 def normalize_option_books(units: DataFrame) -> DataFrame:
@@ -347,10 +349,15 @@ PERP_NUMBERS = ["mark_price", "index_price", "open_interest", "funding_8h", "cur
 
 def _strict_levels(side: Column) -> tuple[Column, Column]:
     """(levels, ok): ok only when the side is a list and every level is well formed."""
+    fast, complete = V.numeric_levels(side)
     arr = V.as_array(side)
     pairs = F.transform(arr, _level_pair)
     ok = arr.isNotNull() & F.forall(pairs, lambda p: p.getField("ok"))
-    return F.transform(pairs, lambda p: p.getField("level")), F.coalesce(ok, F.lit(False))
+    slow = F.transform(pairs, lambda p: p.getField("level"))
+    return (
+        F.when(complete, fast).otherwise(slow),
+        F.when(complete, F.lit(True)).otherwise(F.coalesce(ok, F.lit(False))),
+    )
 
 
 def normalize_perp_books(units: DataFrame) -> DataFrame:
