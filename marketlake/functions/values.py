@@ -152,11 +152,25 @@ def level_struct(level: Column) -> tuple[Column, Column]:
 # and the rules then refer to those columns.
 
 
+#: Number classes of a staged field: absent or null, JSON number, numeric text, anything else.
+ABSENT, NUMBER, NUMERIC_STRING, OTHER = 0, 1, 2, 3
+
+
+def number_class(v: Column, t: Column, s: Column) -> Column:
+    number = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    return (
+        F.when(v.isNull() | (t == "VOID"), F.lit(ABSENT))
+        .when(number, F.lit(NUMBER))
+        .when((t == "STRING") & s.rlike(NUMERIC_TEXT), F.lit(NUMERIC_STRING))
+        .otherwise(F.lit(OTHER))
+    )
+
+
 class Field:
-    """A staged JSON value: variant ``v``, scalar type ``t`` and text ``s``."""
+    """A staged JSON value: variant ``v``, scalar type ``t``, text ``s``, number class ``c``."""
 
-    def __init__(self, v: Column, t: Column | None, s: Column | None):
-        self.v, self.t, self.s = v, t, s
+    def __init__(self, v: Column, t: Column | None, s: Column | None, c: Column | None = None):
+        self.v, self.t, self.s, self.c = v, t, s, c
 
     def is_null(self) -> Column:
         return self.v.isNull() | (self.t == "VOID")
@@ -175,13 +189,11 @@ class Field:
         return F.when(self.is_string(), self.s)
 
     def double(self) -> tuple[Column, Column]:
-        """(value, bad) as in :func:`as_double`."""
-        numeric_text = self.is_string() & F.coalesce(self.s.rlike(NUMERIC_TEXT), F.lit(False))
-        value = F.when(self.is_number(), F.try_variant_get(self.v, "$", "double")).when(
-            numeric_text, F.trim(self.s).try_cast("double")
+        """(value, bad) as in :func:`as_double`, from the staged number class."""
+        value = F.when(self.c == NUMBER, F.try_variant_get(self.v, "$", "double")).when(
+            self.c == NUMERIC_STRING, F.trim(self.s).try_cast("double")
         )
-        bad = F.coalesce(~self.is_null() & ~self.is_number() & ~numeric_text, F.lit(False))
-        return value, bad
+        return value, self.c == OTHER
 
     def long(self) -> Column:
         """Integral numbers and digit strings; anything else null."""
@@ -214,25 +226,35 @@ class FieldReader:
             self.paths[key] = len(self.paths)
         i = self.paths[key]
         if scalar:
-            return Field(F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}"))
+            return Field(F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}"), F.col(f"_c{i}"))
         return Field(F.col(f"_v{i}"), None, None)
 
     def stage(self, df):
         base = F.col(self.base)
         df = df.select("*", *[field(base, p).alias(f"_v{i}") for (p, _), i in self.paths.items()])
         scalars = [(i) for (p, sc), i in self.paths.items() if sc]
-        return df.select(
+        df = df.select(
             "*",
             *[json_type(F.col(f"_v{i}")).alias(f"_t{i}") for i in scalars],
             *[F.try_variant_get(F.col(f"_v{i}"), "$", "string").alias(f"_s{i}") for i in scalars],
         )
+        df = df.select(
+            "*",
+            *[number_class(F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}")).alias(f"_c{i}") for i in scalars],
+        )
+        # A one-row generator is a boundary Catalyst does not push filters or
+        # projections through, so later predicates read the staged columns
+        # instead of re-inlining every extraction into one huge expression.
+        staged = self.staged_columns()
+        others = [c for c in df.columns if c not in staged]
+        return df.select(*others, F.inline(F.array(F.struct(*staged))))
 
     def staged_columns(self) -> list[str]:
         out = []
         for (p, sc), i in self.paths.items():
             out.append(f"_v{i}")
             if sc:
-                out += [f"_t{i}", f"_s{i}"]
+                out += [f"_t{i}", f"_s{i}", f"_c{i}"]
         return out
 
 
