@@ -72,7 +72,6 @@ DATASETS: dict[str, DatasetSpec] = {
         time_col="snapshot_date",
         key=("instrument_name", "snapshot_date"),
         order=("instrument_name",),
-        extra_parts=("dataset",),
         hourly=False,
     ),
     "index_price": DatasetSpec(
@@ -93,6 +92,15 @@ DATASETS: dict[str, DatasetSpec] = {
     ),
 }
 
+#: Futures reference data is kept in a dataset of its own.
+FUTURE_INSTRUMENTS = DatasetSpec(
+    "future_instrument_metadata_snapshot_daily",
+    time_col="snapshot_date",
+    key=("instrument_name", "snapshot_date"),
+    order=("instrument_name",),
+    hourly=False,
+)
+
 QUARANTINE = DatasetSpec(
     "quarantine",
     time_col="run_started_at",
@@ -170,14 +178,21 @@ def accepted_rows(normalized: DataFrame, feed: str) -> DataFrame:
     return acc.drop(*drop)
 
 
-def ingest_feed(spark: SparkSession, replies: DataFrame, feed: str, root: str) -> FeedRun:
-    """Normalize one feed, checkpoint it, upsert accepted rows and rejects."""
+def ingest_feed(
+    spark: SparkSession, replies: DataFrame, feed: str, root: str, quarantine: bool = True
+) -> FeedRun:
+    """Normalize one feed, checkpoint it, upsert accepted rows (and rejects)."""
     normalized = normalize_feed(replies, feed).checkpoint(eager=True)
     spec = DATASETS[feed]
     rank = capture_order("pos")
-    partitions = lake.upsert_lake(spark, accepted_rows(normalized, feed), root, spec, rank)
-    bad = rejects(normalized)
-    lake.upsert_lake(spark, bad, root, QUARANTINE)
+    rows = accepted_rows(normalized, feed)
+    if feed == "instruments":
+        future = F.col("dataset") == "future"
+        lake.upsert_lake(spark, rows.where(future), root, FUTURE_INSTRUMENTS, rank)
+        rows = rows.where(~future)
+    partitions = lake.upsert_lake(spark, rows, root, spec, rank)
+    if quarantine:
+        lake.upsert_lake(spark, rejects(normalized), root, QUARANTINE)
     return FeedRun(feed, normalized, partitions)
 
 
@@ -189,6 +204,16 @@ def _ingest(spark: SparkSession, base_dir: str, feed: str) -> tuple[str, FeedRun
 
 
 def read_dataset(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    if feed == "instruments":
+        parts = [
+            lake.read_lake(spark, root, spec)
+            for spec in (DATASETS[feed], FUTURE_INSTRUMENTS)
+            if lake.lake_exists(spark, lake.dataset_path(root, spec))
+        ]
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra)
+        return out
     return lake.read_lake(spark, root, DATASETS[feed])
 
 
@@ -421,11 +446,14 @@ def ingest_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     root = lake_root(spark, base_dir)
     replies = read_table(spark, base_dir, "responses")
-    reports = None
+    reports, bad = None, None
     for feed in FEEDS:
-        run = ingest_feed(spark, replies, feed, root)
-        rep = run_report(run.normalized)
+        run = ingest_feed(spark, replies, feed, root, quarantine=False)
+        rep, rej = run_report(run.normalized), rejects(run.normalized)
         reports = rep if reports is None else reports.unionByName(rep)
+        bad = rej if bad is None else bad.unionByName(rej)
+    # one quarantine upsert for all feeds (rows come from the checkpoints)
+    lake.upsert_lake(spark, bad, root, QUARANTINE)
     return reports
 
 

@@ -38,6 +38,15 @@ PERP_BOOKS = DatasetSpec(
     order=("event_time",),
 )
 
+#: The current perpetual book dataset as the book ingest lays it out.
+CURRENT_BOOKS = DatasetSpec(
+    "perps_l2_snapshot_1m",
+    time_col="event_time",
+    key=("symbol", "depth", "event_time"),
+    order=("event_time",),
+    extra_parts=("symbol", "depth"),
+)
+
 LEGACY_BOOK_DATASETS = ["l2_snapshot", "perp_l2_snapshot"]
 CURRENT_BOOK_DATASET = "perps_l2_snapshot_1m"
 
@@ -95,7 +104,7 @@ def migrate_dataset_alias(spark: SparkSession, base_dir: str) -> DataFrame:
         ranked, list(PERP_BOOKS.key), [F.col("from_legacy").asc(), F.col("ingested_at").desc(), F.col("run_id").desc()]
     ).checkpoint(eager=True)
     root = work_dir(spark, "book-alias", input_token(base_dir))
-    lake.write_hourly_lake(best, root, PERP_BOOKS)
+    lake.write_hourly_lake(best.drop("from_legacy"), root, CURRENT_BOOKS)
     return best.select("symbol", "depth", "event_time", "ingested_at", "mark_price", "from_legacy")
 
 
