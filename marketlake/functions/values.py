@@ -242,12 +242,7 @@ class FieldReader:
             "*",
             *[number_class(F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}")).alias(f"_c{i}") for i in scalars],
         )
-        # A one-row generator is a boundary Catalyst does not push filters or
-        # projections through, so later predicates read the staged columns
-        # instead of re-inlining every extraction into one huge expression.
-        staged = self.staged_columns()
-        others = [c for c in df.columns if c not in staged]
-        return df.select(*others, F.inline(F.array(F.struct(*staged))))
+        return fence(df, self.staged_columns())
 
     def staged_columns(self) -> list[str]:
         out = []
@@ -258,6 +253,18 @@ class FieldReader:
         return out
 
 
+def fence(df, columns: list[str]):
+    """Evaluate ``columns`` once, behind a one-row generator.
+
+    Catalyst does not push filters or projections through a generator, so
+    later expressions read these columns instead of re-inlining their
+    definitions (JSON extractions, lambdas over book levels) into every
+    place they are used.
+    """
+    others = [c for c in df.columns if c not in columns]
+    return df.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
 #: Schema of a book side whose every level is an array of JSON numbers.
 NUMERIC_LEVELS = r"^ARRAY<ARRAY<(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))>>$"
 

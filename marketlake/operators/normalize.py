@@ -49,7 +49,14 @@ def _finish(
     reject: Column,
     in_scope: Column | None = None,
     payload: Column | None = None,
+    derived: dict[str, Column] | None = None,
 ) -> DataFrame:
+    """Final projection; ``derived`` columns and the reject reason are computed once before it."""
+    staged = r.stage(units)
+    if derived:
+        staged = V.fence(staged.select("*", *[c.alias(n) for n, c in derived.items()]), list(derived))
+    staged = V.fence(staged.select("*", reject.alias("_reject")), ["_reject"])
+    reject = F.col("_reject")
     outcome = (
         F.when(F.col("fail_stage").isNotNull(), F.lit("failed"))
         .when(F.col("pos").isNull(), F.lit("empty"))
@@ -60,7 +67,6 @@ def _finish(
     outcome = outcome.when(reject.isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted"))
     started = F.col("run_started_at")
     context = [c for c in CONTEXT if c not in columns]
-    staged = r.stage(units)
     return staged.select(
         *context,
         "fail_stage",
@@ -273,8 +279,8 @@ def normalize_option_books(units: DataFrame) -> DataFrame:
     nums, bads = _numbers(r, BOOK_NUMBERS)
     stats, stat_bads = _numbers(r, STATS, "$.stats.")
     greeks, greek_bads = _numbers(r, GREEKS, "$.greeks.")
-    bids = _kept_levels(r("$.bids", scalar=False).v)
-    asks = _kept_levels(r("$.asks", scalar=False).v)
+    sides = {"_bids": _kept_levels(r("$.bids", scalar=False).v), "_asks": _kept_levels(r("$.asks", scalar=False).v)}
+    bids, asks = F.col("_bids"), F.col("_asks")
     cols = {
         "currency": S.currency_of(name),
         "instrument_name": name,
@@ -300,7 +306,7 @@ def normalize_option_books(units: DataFrame) -> DataFrame:
             *greek_bads,
         ]
     )
-    return _finish(units, r, cols, reject)
+    return _finish(units, r, cols, reject, derived=sides)
 
 
 # -- futures summaries -----------------------------------------------------
@@ -364,8 +370,10 @@ def normalize_perp_books(units: DataFrame) -> DataFrame:
     """Perpetual books; one malformed level rejects the snapshot."""
     r = V.FieldReader()
     ts = r("$.timestamp")
-    bids, bids_ok = _strict_levels(r("$.bids", scalar=False).v)
-    asks, asks_ok = _strict_levels(r("$.asks", scalar=False).v)
+    bid_side, bid_side_ok = _strict_levels(r("$.bids", scalar=False).v)
+    ask_side, ask_side_ok = _strict_levels(r("$.asks", scalar=False).v)
+    sides = {"_bids": bid_side, "_bids_ok": bid_side_ok, "_asks": ask_side, "_asks_ok": ask_side_ok}
+    bids, bids_ok, asks, asks_ok = (F.col(c) for c in sides)
     nums, bads = _numbers(r, PERP_NUMBERS)
     name = r("$.instrument_name").text()
     symbol = F.when(F.coalesce(name, F.lit("")) != "", name).otherwise(
@@ -393,7 +401,7 @@ def normalize_perp_books(units: DataFrame) -> DataFrame:
             *bads,
         ]
     )
-    return _finish(units, r, cols, reject)
+    return _finish(units, r, cols, reject, derived=sides)
 
 
 # -- instrument metadata ---------------------------------------------------

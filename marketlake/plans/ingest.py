@@ -20,7 +20,7 @@ from marketlake.operators.normalize import NORMALIZERS
 from marketlake.session import configure, input_token, work_dir
 from marketlake.sources import lake
 from marketlake.sources.lake import DatasetSpec
-from marketlake.sources.responses import unwrap
+from marketlake.sources.responses import spread, unwrap
 from marketlake.sources.tables import read_table
 
 #: Lake datasets written by each feed.
@@ -122,7 +122,7 @@ def lake_root(spark: SparkSession, base_dir: str) -> str:
 
 def normalize_feed(replies: DataFrame, feed: str) -> DataFrame:
     """Unwrap and normalize one feed's replies (no action)."""
-    return NORMALIZERS[feed](unwrap(replies.where(F.col("feed") == feed)))
+    return NORMALIZERS[feed](unwrap(spread(replies.where(F.col("feed") == feed))))
 
 
 def rejects(normalized: DataFrame) -> DataFrame:

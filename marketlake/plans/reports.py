@@ -18,7 +18,7 @@ from marketlake.operators.normalize import NORMALIZERS
 from marketlake.operators.sequence import previous_by_order
 from marketlake.plans.ingest import FEEDS, normalize_feed
 from marketlake.session import configure
-from marketlake.sources.responses import result_type, scan_responses, unwrap
+from marketlake.sources.responses import result_type, scan_responses, spread, unwrap
 from marketlake.sources.tables import read_table
 
 
@@ -293,7 +293,7 @@ def candle_overlap_windows(spark: SparkSession, base_dir: str, lookback_s: int =
     df = replies(spark, base_dir).where(F.col("feed") == "vol_candles")
     runs = df.select("run_started_at", F.col("requested_currency").alias("currency"), "resolution").distinct()
     runs = runs.withColumn("minute", F.date_trunc("minute", "run_started_at"))
-    n = NORMALIZERS["vol_candles"](unwrap(df)).where(F.col("outcome") == "accepted")
+    n = NORMALIZERS["vol_candles"](unwrap(spread(df))).where(F.col("outcome") == "accepted")
     candles = n.select("currency", "timestamp", "resolution").distinct()
     ts = F.col("timestamp")
     hi = F.date_trunc("minute", ts + F.make_dt_interval(secs=F.lit(lookback_s))) + F.expr("INTERVAL 1 MINUTE")

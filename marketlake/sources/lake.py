@@ -58,19 +58,39 @@ def dataset_path(root: str, spec: DatasetSpec) -> str:
     return f"{root.rstrip('/')}/dataset_type={spec.name}"
 
 
-def write_hourly_lake(df: DataFrame, root: str, spec: DatasetSpec, mode: str = "overwrite") -> None:
+#: Write-task sizing: folders one task creates, and rows one task writes.
+FOLDERS_PER_TASK = 16
+ROWS_PER_TASK = 1_000_000
+
+
+def write_tasks(folders: int, rows: int) -> int:
+    """Tasks for a write of ``rows`` rows into ``folders`` partition folders.
+
+    File creation, not bytes, dominates a write into many small partitions
+    (one folder per contract and hour), while a write of few wide hours is
+    bound by rows; the larger need wins.
+    """
+    return max(1, -(-folders // FOLDERS_PER_TASK), -(-rows // ROWS_PER_TASK))
+
+
+def write_hourly_lake(
+    df: DataFrame, root: str, spec: DatasetSpec, mode: str = "overwrite", tasks: int | None = None
+) -> None:
     """Write rows sorted within hour partitions (dynamic overwrite by default).
 
     Rows are range-partitioned on (partitions, file order): a hot hour is
     split across several tasks and files instead of landing in one task, and
-    every file comes out sorted by the dataset's order.
+    every file comes out sorted by the dataset's order.  ``tasks`` fixes the
+    number of write tasks (see :func:`write_tasks`); without it adaptive
+    execution sizes them by bytes.
     """
     if "year" not in df.columns:
         df = with_time_parts(df, spec.time_col, spec.hourly)
     parts = spec.parts
     order = [*parts, *spec.order]
+    ranged = [F.col(c) for c in order]
     (
-        df.repartitionByRange(*[F.col(c) for c in order])
+        (df.repartitionByRange(tasks, *ranged) if tasks else df.repartitionByRange(*ranged))
         .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -131,15 +151,21 @@ def upsert_lake(
     key = [*parts, *spec.key]
     order = [*rank, F.col("_input").desc()]
     batch = batch.withColumn("_input", F.lit(1))
+    # One small aggregate over the batch: its hour range (to prune the stored
+    # side) and its size (to size the write).
+    stats = batch.agg(
+        F.min(_label(spec)).alias("lo"),
+        F.max(_label(spec)).alias("hi"),
+        F.count_distinct(F.concat_ws("/", *[F.col(c) for c in parts])).alias("folders"),
+        F.count(F.lit(1)).alias("rows"),
+    ).first()
+    tasks = write_tasks(stats["folders"], stats["rows"])
     if lake_exists(spark, path):
         stored = read_lake(spark, root, spec, schema=_data_schema(batch.drop("_input"), parts))
         touched = batch.select(*parts).distinct()
-        bounds = batch.agg(
-            F.min(_label(spec)).alias("lo"), F.max(_label(spec)).alias("hi")
-        ).first()
-        if bounds is None or bounds["lo"] is None:
+        if stats["lo"] is None:
             return touched
-        stored = stored.where(_label(spec).between(bounds["lo"], bounds["hi"]))
+        stored = stored.where(_label(spec).between(stats["lo"], stats["hi"]))
         stored = stored.join(touched, parts, "left_semi").withColumn("_input", F.lit(0))
         union = stored.unionByName(batch.select(*stored.columns))
         merged = latest_by_key(union, key, order).drop("_input")
@@ -147,7 +173,7 @@ def upsert_lake(
         merged = merged.checkpoint(eager=True)
     else:
         merged = latest_by_key(batch, key, order).drop("_input")
-    write_hourly_lake(merged, root, spec)
+    write_hourly_lake(merged, root, spec, tasks=tasks)
     return merged.select(*parts).distinct()
 
 

@@ -143,6 +143,26 @@ def unwrap(replies: DataFrame) -> DataFrame:
     return units.withColumn("shape_ok", F.coalesce(shape_ok, F.lit(False))).drop("_shape")
 
 
+def spread(replies: DataFrame) -> DataFrame:
+    """Spread replies over the cluster when the scan yields too few tasks.
+
+    Parsing bodies is the costly per-row step.  A scan splits only at file
+    and row-group boundaries, so a single large file arrives as one task;
+    then the replies are dealt over the cluster's cores before parsing.  A
+    scan that already has enough partitions is left alone, so large inputs
+    pay no extra exchange.  Replies are dealt by a hash of
+    ``reply_id``: a retried task gets the same rows without the local sort a
+    round-robin deal needs, and landed copies of one reply stay together.
+    """
+    if replies.isStreaming:
+        return replies
+    spark = replies.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if replies.rdd.getNumPartitions() >= cores:
+        return replies
+    return replies.repartition(cores, "reply_id")
+
+
 def read_replies(spark, base_dir: str, feeds: list[str] | None = None) -> DataFrame:
     """The ``responses`` table restricted to some feeds (pushed into the scan)."""
     from marketlake.sources.tables import read_table
