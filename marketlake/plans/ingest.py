@@ -508,7 +508,7 @@ def rebuild_trade_hour(spark: SparkSession, base_dir: str, hour=None) -> DataFra
     spec = DATASETS["trades"]
     best = latest_by_key(
         lake.with_time_parts(rows, spec.time_col),
-        [*spec.parts, *spec.key],
+        [*spec.time_parts, *spec.key],
         capture_order("pos"),
     ).checkpoint(eager=True)
     lake.write_hourly_lake(best, root, spec)

@@ -38,9 +38,13 @@ class DatasetSpec:
     hourly: bool = True
     columns: tuple[str, ...] = field(default=())
 
+    @property
+    def time_parts(self) -> list[str]:
+        return TIME_PARTS if self.hourly else ["year", "month", "date"]
+
     @property
     def parts(self) -> list[str]:
-        return [*self.extra_parts, *(TIME_PARTS if self.hourly else ["year", "month", "date"])]
+        return [*self.extra_parts, *self.time_parts]
 
 
 def with_time_parts(df: DataFrame, time_col: str, hourly: bool = True) -> DataFrame:
@@ -138,17 +142,20 @@ def upsert_lake(
 ) -> DataFrame:
     """Merge ``batch`` into the partitions it touches; returns partitions written.
 
-    Within a partition one row survives per key: the first under ``rank``
-    (for example the latest capture), and on a full tie the batch row, which
-    then replaces the stored row as a whole, nulls included.  Untouched
-    partitions are neither read nor rewritten, and running the same batch
-    twice leaves the lake unchanged.
+    Within an hour (a day for daily datasets) one row survives per key: the
+    first under ``rank`` (for example the latest capture), and on a full tie
+    the batch row, which then replaces the stored row as a whole, nulls
+    included.  The key does not include the other partition columns, so a
+    later capture that files the same record under another partition (a
+    trade whose request lacked its kind) still replaces the earlier one.
+    Untouched partitions are neither read nor rewritten, and running the
+    same batch twice leaves the lake unchanged.
     """
     if "year" not in batch.columns:
         batch = with_time_parts(batch, spec.time_col, spec.hourly)
     parts = spec.parts
     path = dataset_path(root, spec)
-    key = [*parts, *spec.key]
+    key = [*spec.time_parts, *spec.key]
     order = [*rank, F.col("_input").desc()]
     batch = batch.withColumn("_input", F.lit(1))
     # One small aggregate over the batch: its hour range (to prune the stored
