@@ -51,6 +51,10 @@ LEGACY_BOOK_DATASETS = ["l2_snapshot", "perp_l2_snapshot"]
 CURRENT_BOOK_DATASET = "perps_l2_snapshot_1m"
 
 
+#: Columns that settle rows tied on batch and ingest time (greatest wins, nulls lowest).
+TIE_BREAK = ["snapshot_time", "exchange_timestamp", "price", "amount", "direction", "mark_price", "source"]
+
+
 def batch_order(df: DataFrame, batch_col: str = "run_id", time_col: str = "ingested_at") -> DataFrame:
     """Add ``batch_started``: the earliest ``time_col`` of each row's batch.
 
@@ -68,6 +72,9 @@ def apply_batches(df: DataFrame, root: str, spec: DatasetSpec, batch_col: str =
     """
     ordered = batch_order(df, batch_col)
     rank = [F.col("batch_started").desc(), F.col(batch_col).desc(), F.col("ingested_at").desc()]
+    # Rows of one batch that tie on all of that but differ are settled by the
+    # greatest remaining values, so the same input always gives the same lake.
+    rank += [F.col(c).desc_nulls_last() for c in TIE_BREAK if c in df.columns]
     lake.upsert_lake(df.sparkSession, ordered, root, spec, rank)
     parts = lake.with_time_parts(ordered, spec.time_col, spec.hourly)
     return parts.groupBy(batch_col, "batch_started").agg(

@@ -377,7 +377,9 @@ def scan_trades(
         df = df.where(F.col("requested_currency").isin(*currencies))
     key = [*TRADE_KEY] + ([F.date_trunc("hour", t).alias("_hour")] if scope == "hour" else [])
     cols = ["requested_currency", "exchange_timestamp", "snapshot_time", "ingested_at", "price", "amount", "direction", "mark_price"]
-    ranking = F.struct("ingested_at", "snapshot_time")
+    # Latest arrival wins; the remaining columns only settle copies that tie
+    # on both times but differ, so the same input always gives the same row.
+    ranking = F.struct("ingested_at", "snapshot_time", *[c for c in cols if c not in ("ingested_at", "snapshot_time")])
     out = df.groupBy(*key).agg(F.max_by(F.struct(*cols), ranking).alias("_w"))
     return out.select(*TRADE_KEY, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
