@@ -1,7 +1,8 @@
 WITH once AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY run_id, requested_currency, kind, instrument_name, trade_id
-                                     ORDER BY ingested_at DESC) AS rn
+                                     ORDER BY ingested_at DESC, snapshot_time DESC NULLS LAST, exchange_timestamp DESC NULLS LAST,
+                                              price DESC NULLS LAST, amount DESC NULLS LAST, direction DESC NULLS LAST) AS rn
         FROM (SELECT DISTINCT * FROM trade_tape))
     WHERE rn = 1
 ), paged AS (

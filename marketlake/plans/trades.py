@@ -251,7 +251,10 @@ def cap_trade_pages(spark: SparkSession, base_dir: str, count: int = 1000, ascen
     """
     df = tape(spark, base_dir).dropDuplicates()
     group = ["run_id", "requested_currency", "kind"]
-    one = latest_by_key(df, [*group, *TRADE_KEY], [F.col("ingested_at").desc()])
+    # Latest copy per scope and trade; copies tied on ingest time are settled
+    # by the greatest remaining values, so positions never depend on the run.
+    tie = ["snapshot_time", "exchange_timestamp", "price", "amount", "direction"]
+    one = latest_by_key(df, [*group, *TRADE_KEY], [F.col("ingested_at").desc(), *[F.col(c).desc_nulls_last() for c in tie]])
     direction = (lambda c: F.col(c).asc()) if ascending else (lambda c: F.col(c).desc())
     w = Window.partitionBy(*group).orderBy(direction("exchange_timestamp"), direction("trade_id"))
     page = one.withColumn("position", F.row_number().over(w)).where(F.col("position") <= count)
@@ -340,7 +343,9 @@ def trades_with_index_asof(spark: SparkSession, base_dir: str, tolerance_minutes
         .select("index_name", "trade_minute", F.col("m.minute").alias("asof_minute"), F.col("m.price").alias("asof_price"))
     )
     trades = latest_trades(
-        tape(spark, base_dir), ["requested_currency", "exchange_timestamp", "price"], rank=("ingested_at",)
+        tape(spark, base_dir),
+        ["requested_currency", "exchange_timestamp", "price"],
+        rank=("ingested_at", "snapshot_time", "exchange_timestamp", "price", "requested_currency"),
     )
     trades = trades.withColumn("index_name", S.currency_index(F.col("requested_currency"))).withColumn(
         "trade_minute", F.date_trunc("minute", "exchange_timestamp")

@@ -4,7 +4,9 @@ WITH t AS (
     SELECT instrument_name, trade_id, exchange_timestamp, price,
            CASE requested_currency WHEN 'BTC' THEN 'btc_usd' WHEN 'ETH' THEN 'eth_usd' WHEN 'SOL' THEN 'sol_usdc' END AS index_name
     FROM trade_tape
-    QUALIFY row_number() OVER (PARTITION BY instrument_name, trade_id ORDER BY ingested_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY instrument_name, trade_id
+                               ORDER BY ingested_at DESC, snapshot_time DESC NULLS LAST, exchange_timestamp DESC NULLS LAST,
+                                        price DESC NULLS LAST, requested_currency DESC NULLS LAST) = 1
 ), idx AS (
     SELECT lower(trim(requested_symbol, E' \t\n\r')) AS index_name, date_trunc('minute', run_started_at) AS minute,
            arg_max(CAST(json_extract(body, '$.result.index_price') AS DOUBLE), request_seq) AS price
