@@ -44,9 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     current = saved(
-        links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near"))
-        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-        .distinct()
+        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
     )
     digest = None
     while True:
