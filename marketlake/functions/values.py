@@ -97,6 +97,18 @@ def as_boolean(v: Column) -> Column:
     return F.when(json_type(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
 
 
+#: Epoch milliseconds of the years 1 to 9999; other numbers are no time.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def _instant(ms: Column, exact: Column, truncate: bool) -> Column:
+    """Timestamp from milliseconds as a double and, where the number was whole, exactly."""
+    fine = F.when(ms.between(FIRST_MS, LAST_MS), ms)
+    micros = F.floor(fine).cast("bigint") * 1000 if truncate else F.round(fine * 1000).cast("bigint")
+    whole = F.when(exact.between(FIRST_MS, LAST_MS), exact) * 1000
+    return F.timestamp_micros(F.coalesce(whole, micros))
+
+
 def as_epoch_ms(v: Column, truncate: bool = False) -> Column:
     """Timestamp from epoch milliseconds sent as a JSON number; else null.
 
@@ -104,12 +116,8 @@ def as_epoch_ms(v: Column, truncate: bool = False) -> Column:
     millisecond; otherwise they are kept to the microsecond.
     """
     ms = F.try_variant_get(v, "$", "double")
-    if truncate:
-        micros = F.floor(ms).cast("bigint") * 1000
-    else:
-        micros = F.round(ms * 1000).cast("bigint")
-    exact = F.when(json_type(v) == "BIGINT", F.try_variant_get(v, "$", "bigint") * 1000)
-    return F.when(is_number(v), F.timestamp_micros(F.coalesce(exact, micros)))
+    exact = F.when(json_type(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    return F.when(is_number(v), _instant(ms, exact, truncate))
 
 
 def as_array(v: Column) -> Column:
@@ -208,9 +216,13 @@ class Field:
 
     def epoch_ms(self, truncate: bool = False) -> Column:
         ms = F.try_variant_get(self.v, "$", "double")
-        micros = F.floor(ms).cast("bigint") * 1000 if truncate else F.round(ms * 1000).cast("bigint")
-        exact = F.when(self.t == "BIGINT", F.try_variant_get(self.v, "$", "bigint") * 1000)
-        return F.when(self.is_number(), F.timestamp_micros(F.coalesce(exact, micros)))
+        exact = F.when(self.t == "BIGINT", F.try_variant_get(self.v, "$", "bigint"))
+        return F.when(self.is_number(), _instant(ms, exact, truncate))
+
+    def is_epoch(self) -> Column:
+        """A JSON number that is a time between the years 1 and 9999."""
+        ms = F.try_variant_get(self.v, "$", "double")
+        return F.coalesce(self.is_number() & ms.between(FIRST_MS, LAST_MS), F.lit(False))
 
 
 class FieldReader:

@@ -127,7 +127,7 @@ def normalize_trades(units: DataFrame) -> DataFrame:
         [
             (F.coalesce(name, F.lit("")) == "", "instrument_name is missing"),
             (F.coalesce(trade_id, F.lit("")) == "", "trade_id is missing"),
-            (~ts.is_number(), "timestamp is not a JSON number"),
+            (~ts.is_epoch(), "timestamp is not a JSON number"),
             *bads,
         ]
     )
@@ -300,7 +300,7 @@ def normalize_option_books(units: DataFrame) -> DataFrame:
     reject = _reason(
         [
             (~S.is_option_shaped(name), "instrument_name is not an option name"),
-            (~ts.is_number(), "timestamp is not a JSON number"),
+            (~ts.is_epoch(), "timestamp is not a JSON number"),
             *bads,
             *stat_bads,
             *greek_bads,
@@ -394,7 +394,7 @@ def normalize_perp_books(units: DataFrame) -> DataFrame:
     }
     reject = _reason(
         [
-            (~ts.is_number(), "timestamp is not a JSON number"),
+            (~ts.is_epoch(), "timestamp is not a JSON number"),
             (~bids_ok, "bids missing, not a list or with a malformed level"),
             (~asks_ok, "asks missing, not a list or with a malformed level"),
             (symbol.isNull(), "symbol is empty"),
@@ -478,7 +478,7 @@ def normalize_vol_candles(units: DataFrame) -> DataFrame:
     size = F.size(V.as_array(_e()))
     cols = {
         "currency": F.col("requested_currency"),
-        "source_currency": S.endpoint_currency(F.col("requested_currency")),
+        "source_currency": F.coalesce(S.endpoint_currency(F.col("requested_currency")), F.col("requested_currency")),
         "timestamp": first.epoch_ms(),
         "open": ohlc[0][0],
         "high": ohlc[1][0],
@@ -489,7 +489,7 @@ def normalize_vol_candles(units: DataFrame) -> DataFrame:
     reject = _reason(
         [
             (size < 5, "candle has fewer than five values"),
-            (~first.is_number(), "candle time is not a JSON number"),
+            (~first.is_epoch(), "candle time is not a JSON number"),
             *[
                 ((bad | value.isNull()), f"{k} is not a number")
                 for k, (value, bad) in zip(["open", "high", "low", "close"], ohlc)

@@ -30,7 +30,6 @@ DATASETS: dict[str, DatasetSpec] = {
         time_col="snapshot_time",
         key=("instrument_name", "trade_id"),
         order=("exchange_timestamp", "instrument_name", "trade_id"),
-        extra_parts=("instrument_type", "currency"),
     ),
     "option_summary": DatasetSpec(
         "options_ticker_snapshot_1m",
@@ -324,9 +323,14 @@ def book_depth_report(normalized: DataFrame) -> DataFrame:
 
 
 def ingest_option_books(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Option book replies -> option depth lake, well-formed levels counted."""
+    """Option book replies -> option depth lake, well-formed levels counted.
+
+    A book that did not change is captured again, also in the next hour's
+    partition; one row remains for each snapshot, from its latest capture.
+    """
     root, _ = _ingest(spark, base_dir, "option_book")
-    return read_dataset(spark, root, "option_book").select(
+    captures = read_dataset(spark, root, "option_book")
+    return latest_by_key(captures, DATASETS["option_book"].key, capture_order("pos")).select(
         "instrument_name",
         F.col("depth").cast("bigint").alias("depth"),
         "exchange_timestamp",

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on: UTC wall clock and adaptive execution.
+#: Settings every job relies on: UTC wall clock, adaptive execution, JSON objects that repeat a key.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -28,44 +27,28 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    The folder named by ``spark.checkpoint.dir`` is used as is.  Only when the
-    session has none (a local test session) a fresh private folder is created
-    and registered, so ``DataFrame.checkpoint`` and lake writes have a home.
+    The folder named by ``spark.checkpoint.dir`` is used as is.  Only a local
+    session without one gets a temporary folder; on a cluster that would be
+    different on each machine, so a missing setting is an error there.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            configured = None
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="marketlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    try:
-        spark.sparkContext.setCheckpointDir(local)
-    except Exception:
-        pass
-    return local
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared checkpoint root, private to this application.
+    """Folder of a dataset or stream that outlives the application.
 
-    Jobs that materialize lakes for a given input folder write under
-    ``<checkpoint root>/marketlake/<application id>/<parts...>`` so reruns in
-    one application upsert into the same lake while separate applications
-    never collide.
+    It lies under ``spark.marketlake.root``, or under the checkpoint folder if
+    that isn't set, and depends on ``parts`` alone: a new application goes on
+    with the lakes and streams of the one before.
     """
-    root = checkpoint_root(spark)
-    try:
-        app = spark.sparkContext.applicationId
-    except Exception:
-        app = spark.conf.get("spark.app.id", "app")
-    path = "/".join([root, "marketlake", app, *parts])
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    root = spark.conf.get("spark.marketlake.root", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "marketlake", *parts])
 
 
 def input_token(path: str) -> str:

@@ -13,7 +13,6 @@ One writer per dataset is assumed.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -104,8 +103,7 @@ def write_hourly_lake(
 
 
 def lake_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(True for _ in os.scandir(path))
+    """Whether ``path`` exists in the filesystem that Spark would read it from."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -129,10 +127,6 @@ def read_lake(
     return reader.parquet(path)
 
 
-def hour_label(df: DataFrame) -> Column:
-    return F.concat(*[F.col(c) for c in TIME_PARTS])
-
-
 def upsert_lake(
     spark: SparkSession,
     batch: DataFrame,
@@ -145,9 +139,9 @@ def upsert_lake(
     Within an hour (a day for daily datasets) one row survives per key: the
     first under ``rank`` (for example the latest capture), and on a full tie
     the batch row, which then replaces the stored row as a whole, nulls
-    included.  The key does not include the other partition columns, so a
-    later capture that files the same record under another partition (a
-    trade whose request lacked its kind) still replaces the earlier one.
+    included.  Other partition columns must follow from the key: a record that
+    a later capture files under another partition would stay in both.  Null is
+    a partition like any other.
     Untouched partitions are neither read nor rewritten, and running the
     same batch twice leaves the lake unchanged.
     """
@@ -170,10 +164,13 @@ def upsert_lake(
     if lake_exists(spark, path):
         stored = read_lake(spark, root, spec, schema=_data_schema(batch.drop("_input"), parts))
         touched = batch.select(*parts).distinct()
-        if stats["lo"] is None:
+        if stats["rows"] == 0:
             return touched
-        stored = stored.where(_label(spec).between(stats["lo"], stats["hi"]))
-        stored = stored.join(touched, parts, "left_semi").withColumn("_input", F.lit(0))
+        if stats["lo"] is not None:
+            stored = stored.where(_label(spec).between(stats["lo"], stats["hi"]) | _label(spec).isNull())
+        written = touched.select(*[F.col(c).cast("string").alias(f"_to_{c}") for c in parts])
+        same = [F.col(c).eqNullSafe(F.col(f"_to_{c}")) for c in parts]
+        stored = stored.join(written, same, "left_semi").withColumn("_input", F.lit(0))
         union = stored.unionByName(batch.select(*stored.columns))
         merged = latest_by_key(union, key, order).drop("_input")
         # Cut lineage before replacing the partitions this plan reads from.
@@ -210,12 +207,13 @@ def scan_lake(
     """
     df = read_lake(spark, root, spec, schema=schema)
     t = F.col(spec.time_col)
+    pattern = "yyyyMMddHH" if spec.hourly else "yyyyMMdd"
     if start is not None:
-        lo = F.date_format(F.lit(start).cast("timestamp"), "yyyyMMddHH")
-        df = df.where(hour_label(df) >= lo).where(t >= F.lit(start).cast("timestamp"))
+        lo = F.date_format(F.lit(start).cast("timestamp"), pattern)
+        df = df.where(_label(spec) >= lo).where(t >= F.lit(start).cast("timestamp"))
     if end is not None:
-        hi = F.date_format(F.lit(end).cast("timestamp"), "yyyyMMddHH")
-        df = df.where(hour_label(df) <= hi).where(t < F.lit(end).cast("timestamp"))
+        hi = F.date_format(F.lit(end).cast("timestamp"), pattern)
+        df = df.where(_label(spec) <= hi).where(t < F.lit(end).cast("timestamp"))
     if where is not None:
         df = df.where(where)
     return df

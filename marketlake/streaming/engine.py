@@ -10,7 +10,6 @@ still reach their own hour.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +46,6 @@ def run_until_drained(
     batch; a scheduler can call this every minute, or a long-running
     deployment can use a processing-time trigger with the same ``process``.
     """
-    if "://" not in checkpoint:
-        os.makedirs(checkpoint, exist_ok=True)
     query = (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)

@@ -7,8 +7,8 @@ import json
 
 from marketlake.sources.tables import SCHEMAS
 
-RUN = dt.datetime(2026, 5, 24, 7, 15, 0, 123456)
-T = 1779606712000  # 2026-05-24 07:11:52 UTC in epoch ms
+RUN = dt.datetime(2027, 3, 9, 14, 41, 0, 987654)
+T = 1804603085000  # 2027-03-09 14:38:05 UTC in epoch ms
 
 
 def reply(feed, body, *, reply_id=1, run=RUN, seq=1, currency=None, kind=None, symbol=None,

@@ -51,6 +51,15 @@ def test_upsert_replaces_whole_row_and_is_idempotent(spark):
     assert rows(spark, root) == got
 
 
+def test_second_batch_keeps_stored_rows_of_a_null_partition(spark):
+    root = tempfile.mkdtemp()
+    spec = DatasetSpec("null_parts", time_col="snapshot_time", key=("trade_id",), order=("trade_id",), extra_parts=("depth",))
+    cols = "trade_id string, snapshot_time timestamp, depth bigint"
+    for name in ("a", "b"):
+        lake.upsert_lake(spark, spark.createDataFrame([(name, t(5), None)], cols), root, spec)
+    assert sorted(r.trade_id for r in lake.read_lake(spark, root, spec).collect()) == ["a", "b"]
+
+
 def test_repeat_across_hours_is_kept_per_hour(spark):
     root = tempfile.mkdtemp()
     df = spark.createDataFrame([("BTC-1", "9", t(7, 59), t(7, 58), 1.0, "a"), ("BTC-1", "9", t(8, 0), t(7, 58), 1.0, "b")], COLS)

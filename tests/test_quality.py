@@ -22,7 +22,7 @@ def book(bid, ask):
 
 def test_validate_books_vectors(spark):
     rows = [
-        reply("perp_book", book(84.0, 84.1), reply_id=1, symbol="SOL", depth=50),
+        reply("perp_book", book(171.5, 171.75), reply_id=1, symbol="SOL", depth=50),
         reply("perp_book", None, reply_id=2, symbol="BTC", depth=50, error="timeout"),
         reply("perp_book", book(100.0, 100.0), reply_id=3, symbol="ETH", depth=50),
         reply("perp_book", book(100.0, None), reply_id=4, symbol="ETH", depth=50),
