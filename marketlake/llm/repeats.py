@@ -184,11 +184,11 @@ def _resolve(pieces: DataFrame, length: int) -> DataFrame:
     return sorted_ones.unionAll(single.join(often, ["anchor", "window"]).select("anchor", "whole", "first", F.col("first").alias("last")))
 
 
-def _join_lists(docs: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
-    """Join documents with an array each by ``doc``; arrays of a bounded total length go to every executor."""
+def _join_lists(docs: DataFrame, lists: DataFrame, column: str, how: str, key: str = "doc") -> DataFrame:
+    """Join documents with an array each by ``key``; arrays of a bounded total length go to every executor."""
     lists = saved(lists)
     total = lists.agg(F.sum(F.size(column))).first()[0] or 0
-    return docs.join(F.broadcast(lists) if total <= BROADCAST_ENTRIES else lists, "doc", how)
+    return docs.join(F.broadcast(lists) if total <= BROADCAST_ENTRIES else lists, key, how)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -250,16 +250,19 @@ def kept_bytes(text: str | None, spans) -> bytes:
 
 
 def mark_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Add ``spans``: the maximal runs of bytes to remove from each document (null: none).
+    """Add ``repeated_spans``: the maximal runs of bytes to remove from each document (null: none).
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else in the table, the same document included.  Texts are judged as
     UTF-8; null and short texts have no spans, and all rows of a repeated
-    document lose what they share.  Columns of ``docs`` are kept as they are.
+    document lose what they share.  Columns of ``docs`` are kept as they are,
+    but for one of the new column's name, which is replaced.
     """
     plain = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    named = docs.withColumn("doc", F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string")))
-    return _join_lists(named, repeated_spans(plain, length), "spans", "left").drop("doc")
+    key = F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    named = docs.drop("repeated_spans").withColumn("_repeats_of", key)
+    spans = repeated_spans(plain, length).select(F.col("doc").alias("_repeats_of"), F.col("spans").alias("repeated_spans"))
+    return _join_lists(named, spans, "repeated_spans", "left", "_repeats_of").drop("_repeats_of")
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -276,7 +279,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marked = mark_repeats(docs, length)
     return marked.select(
         *(
-            F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept("text", "spans")).alias("text") if c == "text" else c
+            F.when(F.col("repeated_spans").isNull(), F.col("text")).otherwise(kept("text", "repeated_spans")).alias("text") if c == "text" else c
             for c in docs.columns
             if c != "n_chars"
         )
@@ -288,14 +291,14 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            kept = [kept_bytes(t, s) for t, s in zip(batch["text"], batch["spans"])]
+            kept = [kept_bytes(t, s) for t, s in zip(batch["text"], batch["repeated_spans"])]
             sizes = [len(_bytes(t)) for t in batch["text"]]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
                     "n_bytes": sizes,
                     "n_removed": [n - len(k) for n, k in zip(sizes, kept)],
-                    "n_spans": [0 if s is None else len(s) for s in batch["spans"]],
+                    "n_spans": [0 if s is None else len(s) for s in batch["repeated_spans"]],
                     "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept],
                 }
             )
