@@ -183,44 +183,24 @@ def mark_trade_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-#: Groups whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 1000
+#: Entries of a theta sketch, as a power of two: exact up to there, about 0.6 % off beyond.
+SKETCH_SIZE = 15
 
 
-def approx_distinct_trades(spark: SparkSession, base_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Distinct trades and instruments per capture scope and day, by sketch.
+def approx_distinct_trades(spark: SparkSession, base_dir: str, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Distinct trades and instruments per capture scope and day, by theta sketches.
 
-    HyperLogLog++ (``approx_count_distinct``) runs as a partial aggregate,
-    so no group is ever materialized.  Groups whose estimate is small are
-    then counted exactly with a two-level distinct aggregate restricted to
-    those groups, which keeps small counts exact at negligible cost.
+    A sketch holds every value until it is full, so small counts are exact,
+    and sketches of different tasks merge: one pass, no group in one task.
     """
     df = tape(spark, base_dir).withColumn("day", F.to_date("snapshot_time"))
-    group = ["requested_currency", "kind", "day"]
-    key = F.concat_ws("\u0000", "instrument_name", "trade_id")
-    est = df.groupBy(*group).agg(
+    named = F.col("instrument_name").isNotNull() & F.col("trade_id").isNotNull()
+    key = F.when(named, F.concat_ws("\u0000", "instrument_name", "trade_id"))
+    distinct = lambda value: F.theta_sketch_estimate(F.theta_sketch_agg(value, sketch_size)).cast("bigint")
+    return df.groupBy("requested_currency", "kind", "day").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(key, relative_error).alias("hll_trades"),
-        F.approx_count_distinct("instrument_name", relative_error).alias("hll_instruments"),
-    )
-    small = est.where(
-        (F.col("hll_trades") < EXACT_BELOW) | (F.col("hll_instruments") < EXACT_BELOW)
-    ).select(*group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .groupBy(*group)
-        .agg(
-            F.count_distinct("instrument_name", "trade_id").alias("x_trades"),
-            F.count_distinct("instrument_name").alias("x_instruments"),
-        )
-    )
-    out = est.join(exact, group, "left")
-    pick = lambda hll, x: F.when((F.col(hll) < EXACT_BELOW) & F.col(x).isNotNull(), F.col(x)).otherwise(F.col(hll))
-    return out.select(
-        *group,
-        "rows",
-        pick("hll_trades", "x_trades").cast("bigint").alias("est_trades"),
-        pick("hll_instruments", "x_instruments").cast("bigint").alias("est_instruments"),
+        F.coalesce(distinct(key), F.lit(0)).alias("est_trades"),
+        F.coalesce(distinct(F.col("instrument_name")), F.lit(0)).alias("est_instruments"),
     )
 
 
