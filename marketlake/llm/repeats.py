@@ -194,7 +194,8 @@ def _join_lists(docs: DataFrame, lists: DataFrame, column: str, how: str, key: s
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Bytes covered by strings of ``length`` bytes that also start elsewhere: ``doc`` and ``spans``, merged."""
     found = document_runs(docs, length)
-    met = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1").drop("n")
+    counts = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    met = saved(counts.where("n > 1").drop("n"))  # apart from the join, so that Spark can split a frequent anchor there
     shared = saved(found.join(met, "anchor"))
     mixed = shared.where("mixed")
     kinds = saved(mixed.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "windows", "lead")).alias("one")))
