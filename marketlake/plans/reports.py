@@ -104,26 +104,27 @@ def late_landing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def capture_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stretches of minutes each feed missed between collection runs."""
-    minutes = (
-        replies(spark, base_dir)
-        .select("feed", F.date_trunc("minute", "run_started_at").alias("minute"))
-        .distinct()
-    )
+def minute_gaps(minutes: DataFrame, of: str) -> DataFrame:
+    """Stretches missing between the distinct ``minute`` values of each ``of``."""
     day = F.floor(F.unix_seconds(F.col("minute")) / 86400)
-    p = previous_by_order(minutes, "minute", [], partition=["feed"], bucket=day)
+    p = previous_by_order(minutes, "minute", [], partition=[of], bucket=day)
     gap = p.where(F.col("prev_minute").isNotNull() & (F.col("minute") > F.col("prev_minute") + F.expr("INTERVAL 1 MINUTE")))
     start = F.col("prev_minute") + F.expr("INTERVAL 1 MINUTE")
     end = F.col("minute") - F.expr("INTERVAL 1 MINUTE")
     return gap.select(
-        "feed",
+        of,
         start.alias("gap_start"),
         end.alias("gap_end"),
         ((F.unix_seconds("minute") - F.unix_seconds("prev_minute")) / 60 - 1).cast("bigint").alias("missing_minutes"),
     )
 
 
+def capture_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of minutes each feed missed between collection runs."""
+    minutes = replies(spark, base_dir).select("feed", F.date_trunc("minute", "run_started_at").alias("minute"))
+    return minute_gaps(minutes.distinct(), "feed")
+
+
 def fetch_latency_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 fetch latency per feed and day (exact count and max)."""
     df = (

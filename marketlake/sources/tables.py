@@ -70,6 +70,26 @@ SCHEMAS: dict[str, T.StructType] = {
             "current_funding double"
         ).fields
     ),
+    # stored option order-book snapshots
+    "option_books": T.StructType(
+        _schema(
+            "instrument_name string, currency string, exchange_timestamp timestamp, "
+            "snapshot_time timestamp, ingested_at timestamp, run_id string, source string, "
+            "depth bigint, fetch_duration_s double"
+        ).fields
+        + [T.StructField("bids", LEVELS), T.StructField("asks", LEVELS)]
+        + _schema("mark_price double, mark_iv double, underlying_price double, open_interest double").fields
+    ),
+    # futures summaries, one row per listed future per capture
+    "futures_quotes": _schema(
+        "instrument_name string, currency string, instrument_type string, snapshot_time timestamp, "
+        "ingested_at timestamp, run_id string, bid_price double, ask_price double, mark_price double, "
+        "open_interest double, volume double, volume_usd double"
+    ),
+    # index prices by minute
+    "index_prices": _schema(
+        "index_name string, event_time timestamp, ingested_at timestamp, run_id string, price double"
+    ),
     # daily contract reference data
     "instrument_meta": _schema(
         "instrument_name string, snapshot_date date, run_id string, ingested_at timestamp, "

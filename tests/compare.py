@@ -8,7 +8,10 @@ import os
 
 import duckdb
 
-TABLES = ["responses", "trade_tape", "chain_quotes", "perp_books", "instrument_meta", "watchlists"]
+TABLES = [
+    "responses", "trade_tape", "chain_quotes", "perp_books", "instrument_meta", "watchlists",
+    "option_books", "futures_quotes", "index_prices",
+]
 
 
 def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
