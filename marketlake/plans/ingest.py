@@ -10,6 +10,7 @@ forces a re-read of the replies.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.dedupe import capture_order, latest_by_key
 from marketlake.operators.normalize import NORMALIZERS
-from marketlake.session import configure, input_token, work_dir
+from marketlake.session import checkpoint_root, configure, input_token, work_dir
 from marketlake.sources import lake
 from marketlake.sources.lake import DatasetSpec
 from marketlake.sources.responses import spread, unwrap
@@ -119,6 +120,18 @@ def lake_root(spark: SparkSession, base_dir: str) -> str:
     return work_dir(spark, "lake", input_token(base_dir))
 
 
+def staged_by_feed(replies: DataFrame) -> DataFrame:
+    """Replies written once to a folder for each feed.
+
+    Jobs over all feeds read their large input a single time this way; each
+    feed then opens its own folder only.
+    """
+    spark = replies.sparkSession
+    path = f"{checkpoint_root(spark)}/replies-{uuid.uuid4().hex}"
+    spread(replies).write.partitionBy("feed").parquet(path)
+    return spark.read.schema(replies.schema).parquet(path)
+
+
 def normalize_feed(replies: DataFrame, feed: str) -> DataFrame:
     """Unwrap and normalize one feed's replies (no action)."""
     return NORMALIZERS[feed](unwrap(spread(replies.where(F.col("feed") == feed))))
@@ -449,7 +462,7 @@ def ingest_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest all nine feeds; return the per-run, per-feed outcome report."""
     configure(spark)
     root = lake_root(spark, base_dir)
-    replies = read_table(spark, base_dir, "responses")
+    replies = staged_by_feed(read_table(spark, base_dir, "responses"))
     reports, bad = None, None
     for feed in FEEDS:
         run = ingest_feed(spark, replies, feed, root, quarantine=False)
@@ -462,9 +475,9 @@ def ingest_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rejected unit of every feed with stage and reason (no writes)."""
+    """Every rejected unit of every feed with stage and reason; the lake stays as it is."""
     configure(spark)
-    replies = read_table(spark, base_dir, "responses")
+    replies = staged_by_feed(read_table(spark, base_dir, "responses"))
     out = None
     for feed in FEEDS:
         bad = rejects(normalize_feed(replies, feed))
@@ -486,16 +499,15 @@ def rebuild_trade_hour(spark: SparkSession, base_dir: str, hour=None) -> DataFra
     """Rebuild one hour of the trade lake from the replies, replacing only that hour.
 
     ``hour`` defaults to the hour holding the most trade replies (earliest on
-    ties).  Only replies whose run minute falls in the hour are parsed, and
-    the hour's partitions are replaced with dynamic partition overwrite.
+    ties).  Only replies of runs started in the hour are read and parsed.  An
+    hour without a trade left becomes empty.
     """
     configure(spark)
     root = lake_root(spark, base_dir)
     replies = read_table(spark, base_dir, "responses").where(F.col("feed") == "trades")
-    minute = F.date_trunc("minute", F.col("run_started_at"))
     if hour is None:
         busiest = (
-            replies.groupBy(F.date_trunc("hour", minute).alias("h"))
+            replies.groupBy(F.date_trunc("hour", "run_started_at").alias("h"))
             .agg(F.count_distinct("reply_id").alias("n"))
             .orderBy(F.col("n").desc(), F.col("h"))
             .first()
@@ -506,7 +518,8 @@ def rebuild_trade_hour(spark: SparkSession, base_dir: str, hour=None) -> DataFra
                                      "exchange_timestamp timestamp, price double, amount double, "
                                      "signed_amount double, notional double")
     start = F.lit(hour).cast("timestamp")
-    in_hour = (minute >= start) & (minute < start + F.expr("INTERVAL 1 HOUR"))
+    started = F.col("run_started_at")
+    in_hour = (started >= start) & (started < start + F.expr("INTERVAL 1 HOUR"))
     normalized = normalize_feed(replies.where(in_hour), "trades")
     rows = accepted_rows(normalized, "trades")
     spec = DATASETS["trades"]
@@ -515,7 +528,7 @@ def rebuild_trade_hour(spark: SparkSession, base_dir: str, hour=None) -> DataFra
         [*spec.time_parts, *spec.key],
         capture_order("pos"),
     ).checkpoint(eager=True)
-    lake.write_hourly_lake(best, root, spec)
+    lake.replace_hour(best, root, spec, hour)
     return best.select(
         "instrument_name", "trade_id", "snapshot_time", "exchange_timestamp",
         "price", "amount", "signed_amount", "notional",

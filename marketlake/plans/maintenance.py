@@ -9,8 +9,6 @@ Spark job per batch.
 
 from __future__ import annotations
 
-import glob
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +68,7 @@ def apply_batches(df: DataFrame, root: str, spec: DatasetSpec, batch_col: str =
 
     Returns, per batch, the number of partitions it touched.
     """
-    ordered = batch_order(df, batch_col)
+    ordered = batch_order(df, batch_col).checkpoint()
     rank = [F.col("batch_started").desc(), F.col(batch_col).desc(), F.col("ingested_at").desc()]
     # Rows of one batch that tie on all of that but differ are settled by the
     # greatest remaining values, so the same input always gives the same lake.
@@ -83,11 +81,14 @@ def apply_batches(df: DataFrame, root: str, spec: DatasetSpec, batch_col: str =
 
 
 def upsert_trade_lake(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored trade captures applied run by run to an hourly lake; the final lake."""
+    """Stored trade captures applied run by run to an hourly lake; the final lake.
+
+    How many partitions each run wrote is kept beside the lake, in ``batches``.
+    """
     configure(spark)
     root = work_dir(spark, "trade-hours", input_token(base_dir))
-    tape = read_table(spark, base_dir, "trade_tape").dropDuplicates()
-    apply_batches(tape, root, TRADE_HOURS)
+    written = apply_batches(read_table(spark, base_dir, "trade_tape"), root, TRADE_HOURS)
+    written.write.mode("overwrite").parquet(f"{root}/batches")
     stored = lake.read_lake(spark, root, TRADE_HOURS)
     return stored.select(
         F.date_trunc("hour", "snapshot_time").alias("hour"),
@@ -155,11 +156,10 @@ def migrate_daily_to_hourly(
     path = lake.dataset_path(root, spec)
     day_glob = f"{path}/year=*/month=*/date=*/*.parquet"
     hour_glob = f"{path}/year=*/month=*/date=*/hour=*/*.parquet"
-    day_files = sorted(glob.glob(day_glob)) if "://" not in path else [day_glob]
-    if not day_files:
+    if not lake.matches(spark, day_glob):
         return spark.createDataFrame([], "hour timestamp, rows_from_day bigint, rows_after bigint, source_files bigint")
     day = (
-        spark.read.schema(schema).option("basePath", path).parquet(*day_files)
+        spark.read.schema(schema).option("basePath", path).parquet(day_glob)
         .withColumn("_src", F.input_file_name())
     )
     day = lake.with_time_parts(day, spec.time_col, True)
@@ -168,13 +168,12 @@ def migrate_daily_to_hourly(
         F.count(F.lit(1)).alias("rows_from_day"), F.count_distinct("_src").alias("source_files")
     )
     day_rows = day.drop("_src").withColumn("_input", F.lit(1))
-    hourly_files = glob.glob(hour_glob) if "://" not in path else [hour_glob]
     union = day_rows
-    if hourly_files:
+    if lake.matches(spark, hour_glob):
         from pyspark.sql import types as T
 
         part_schema = T.StructType(list(schema.fields) + [T.StructField(c, T.StringType()) for c in parts])
-        hourly = spark.read.schema(part_schema).option("basePath", path).parquet(*hourly_files)
+        hourly = spark.read.schema(part_schema).option("basePath", path).parquet(hour_glob)
         hourly = hourly.join(from_day.select(*parts), parts, "left_semi").withColumn("_input", F.lit(0))
         union = hourly.unionByName(day_rows.select(*hourly.columns))
     merged = latest_by_key(

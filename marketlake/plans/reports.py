@@ -16,7 +16,7 @@ from marketlake.functions import values as V
 from marketlake.operators.dedupe import capture_order, latest_by_key
 from marketlake.operators.normalize import NORMALIZERS
 from marketlake.operators.sequence import previous_by_order
-from marketlake.plans.ingest import FEEDS, normalize_feed
+from marketlake.plans.ingest import FEEDS, normalize_feed, staged_by_feed
 from marketlake.session import configure
 from marketlake.sources.responses import result_type, scan_responses, spread, unwrap
 from marketlake.sources.tables import read_table
@@ -70,7 +70,7 @@ _RECORD_NAME = {
 
 def fingerprint_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """SHA-256 of each accepted record's canonical JSON, for every feed."""
-    df = replies(spark, base_dir)
+    df = staged_by_feed(replies(spark, base_dir))
     out = None
     for feed in FEEDS:
         n = normalize_feed(df, feed).where(F.col("outcome") == "accepted")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,24 @@ def write_hourly_lake(
     )
 
 
+def replace_hour(df: DataFrame, root: str, spec: DatasetSpec, hour: datetime) -> None:
+    """Let ``df`` be all that one UTC hour holds, also if it has no rows.
+
+    For datasets partitioned by time alone.  A dynamic overwrite would leave
+    an hour as it is when there is nothing to write to it.
+    """
+    folder = f"{dataset_path(root, spec)}/{hour.astimezone(timezone.utc):year=%Y/month=%m/date=%d/hour=%H}"
+    rows = df.drop(*spec.parts).repartitionByRange(*spec.order).sortWithinPartitions(*spec.order)
+    rows.write.mode("overwrite").parquet(folder)
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file matches ``pattern`` in the filesystem that Spark would read it from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def lake_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the filesystem that Spark would read it from."""
     jvm = spark._jvm

@@ -67,6 +67,16 @@ def test_repeat_across_hours_is_kept_per_hour(spark):
     assert len(rows(spark, root)) == 2
 
 
+def test_replaced_hour_holds_only_new_rows(spark):
+    root = tempfile.mkdtemp()
+    lake.upsert_lake(spark, spark.createDataFrame([("BTC-1", str(h), t(h), t(h), 1.0, "a") for h in (7, 8)], COLS), root, SPEC)
+    again = lake.with_time_parts(spark.createDataFrame([("BTC-1", "9", t(7, 5), t(7, 5), 2.0, "b")], COLS), SPEC.time_col)
+    lake.replace_hour(again, root, SPEC, t(7))
+    assert sorted(r.trade_id for r in lake.read_lake(spark, root, SPEC).collect()) == ["8", "9"]
+    lake.replace_hour(again.limit(0), root, SPEC, t(7))
+    assert [r.trade_id for r in lake.read_lake(spark, root, SPEC).collect()] == ["8"]
+
+
 def test_untouched_partitions_are_not_rewritten(spark):
     root = tempfile.mkdtemp()
     lake.upsert_lake(spark, spark.createDataFrame([("BTC-1", "1", t(7), t(7), 1.0, "a")], COLS), root, SPEC)
@@ -97,7 +107,8 @@ def test_batches_in_order_equal_sequential_upserts(spark):
         COLS,
     ).withColumn("ingested_at", F.when(F.col("run_id") == "r1", F.lit(t(7, 1))).otherwise(F.lit(t(7, 2))))
     root_once = tempfile.mkdtemp()
-    M.apply_batches(tape, root_once, SPEC)
+    written = M.apply_batches(tape, root_once, SPEC)
+    assert {r.run_id: r.partitions_written for r in written.collect()} == {"r1": 1, "r2": 1}
     root_seq = tempfile.mkdtemp()
     for run in ["r1", "r2"]:
         M.apply_batches(tape.where(F.col("run_id") == run), root_seq, SPEC)
