@@ -123,6 +123,19 @@ def test_vector_links_equal_brute_force(spark):
     assert forest.vector_links(table.limit(0)).count() == 0
 
 
+def test_links_of_a_group_much_larger_than_a_leaf(spark, monkeypatch):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 300)
+    rng = np.random.default_rng(11)
+    v = rng.standard_normal((6000, 64))
+    v[:2000] = v[0] + 0.17 * rng.standard_normal((2000, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(v.tolist())], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in forest.vector_links(table, leaf_rows=50).collect()}
+    want = (v @ v.T >= 0.95).sum(axis=1) - 1
+    found = np.array([got[i] for i in range(len(v))])
+    assert want.sum() > 1_000_000 and (found <= want).all() and found.sum() >= 0.99 * want.sum()
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
