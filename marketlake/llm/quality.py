@@ -1,16 +1,15 @@
 """Quality filter: perplexity under an interpolated modified Kneser-Ney model.
 
-The model predicts each character from the three before it, over 64 symbol
-classes, and is trained on all trusted text.  Counts are made shard by shard
-and summed by n-gram.  A table of four symbols has a fixed bound of 64^4
-entries at any size of the corpus, so it can go to every executor.
+The model predicts each character from the four before it and is trained on
+all trusted text.  Its counts are a table dealt out by the two characters
+before the last: a shard holds all that the estimates of its n-grams need but
+for the pairs and single characters, which every executor gets.  Documents are
+read in chunks; the distinct n-grams of a chunk are joined with the table.
+Trusted texts are judged by a model that has not seen them.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,156 +17,258 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.storage import join_ids, saved, table
 
-ORDER = 4
-SYMBOLS = 64
-#: Trusted texts from which the symbol classes are learned, at most.
-SYMBOL_TEXTS = 2_000
-#: One in so many trusted texts is kept from the model and sets the thresholds.
-HELD_OUT = 5
-#: Share of a language's held-out texts that stays below its threshold, before the tolerance.
+ORDER = 5
+#: Trusted texts are dealt into so many folds; each is scored by a model of the others.
+FOLDS = 5
+#: Share of a language's trusted texts that stays below its threshold, before the tolerance.
 QUANTILE = 0.995
-#: Room above the quantile, so that few held-out texts don't set it too low.
+#: Room above the quantile.
 TOLERANCE = 1.05
-#: Characters counted at once.
-CHUNK = 4_000_000
+SHARDS = 64
+#: Characters of a chunk, about, and of a piece that is cut into n-grams at once.
+CHUNK, PIECE = 24_000_000, 1_000_000
 
+_BITS = np.uint64(21)
+_LAST = np.uint64((1 << 21) - 1)
 
-def symbol_table(texts: list[str]) -> np.ndarray:
-    """Class of each code point: the most frequent have their own, the others share the last."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    found, counts = np.unique(points, return_counts=True)
-    classes = np.full(0x110000, SYMBOLS - 1, dtype=np.uint8)
-    top = found[np.lexsort((found, -counts))][: SYMBOLS - 1]
-    classes[top] = np.arange(len(top))
-    return classes
 
+def _key(front: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """64-bit hash of n-grams."""
+    key = front * np.uint64(0x9E3779B97F4A7C15)
+    key ^= key >> np.uint64(32)
+    key += back
+    key *= np.uint64(0xD6E8FEB86659FD93)
+    return key ^ (key >> np.uint64(32))
 
-def grams(text: str | None, classes: np.ndarray) -> np.ndarray:
-    """Packed n-grams of a text; a shorter text is padded in front with spaces."""
-    if not text:
-        return np.zeros(0, dtype=np.int32)
-    text = " " * (ORDER - 1) + text
-    symbols = classes[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")].astype(np.int32)
-    packed = symbols[: len(symbols) - ORDER + 1].copy()
-    for i in range(1, ORDER):
-        packed *= SYMBOLS
-        packed += symbols[i : len(symbols) - ORDER + 1 + i]
-    return packed
 
+def grams(texts: list[str | None]):
+    """Cut texts into n-grams, piece by piece: number of the text, first three and last two characters of each.
 
-def count_grams(texts: DataFrame, classes) -> DataFrame:
-    """``gram`` and ``n`` over all texts; each task sums its own before the shuffle."""
+    Every character ends one n-gram; the first ones follow spaces.
+    """
+    start = 0
+    while start < len(texts):
+        end, size = start, 0
+        while end < len(texts) and size < PIECE:
+            size += len(texts[end] or "")
+            end += 1
+        part = [t or "" for t in texts[start:end]]
+        pad = " " * (ORDER - 1)
+        points = np.frombuffer((pad + pad.join(part)).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+        number = np.repeat(np.arange(len(part)), [len(t) for t in part])
+        at = np.arange(len(number)) + (ORDER - 1) * number
+        pairs = (points[:-1] << _BITS) | points[1:]
+        yield number + start, ((pairs[:-3] << _BITS) | points[2:-2])[at], pairs[3:][at]
+        start = end
+
+
+def distinct_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys in ascending order, both parts and counts of the n-grams of some texts."""
+    found = []
+    for _, front, back in grams(texts):
+        codes, keys = pd.factorize(_key(front, back))
+        first = np.zeros(len(keys), dtype=np.int64)
+        first[codes[::-1]] = np.arange(len(codes))[::-1]
+        found.append((keys, front[first], back[first], np.bincount(codes, minlength=len(keys))))
+    if not found:
+        return (np.zeros(0, dtype=np.uint64),) * 3 + (np.zeros(0, dtype=np.int64),)
+    keys, front, back, n = (np.concatenate(x) for x in zip(*found))
+    keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, front[first], back[first], np.bincount(at, n, minlength=len(keys)).astype(np.int64)
+
+
+def _shard(front: np.ndarray, back: np.ndarray) -> np.ndarray:
+    return (_key(front & _LAST, back >> _BITS) % np.uint64(SHARDS)).astype(np.int64)
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """``shard``, ``front``, ``back``, ``fold`` and ``n`` of the n-grams of all texts; each task sums its own before the shuffle."""
 
     def run(batches):
-        held, size = [], 0
+        for batch in batches:
+            for fold, rows in batch.groupby("fold"):
+                _, front, back, n = distinct_grams(rows["text"].tolist())
+                yield pd.DataFrame({"shard": _shard(front, back), "front": front.astype(np.int64), "back": back.astype(np.int64), "fold": fold, "n": n})
 
-        def flush():
-            counts = np.bincount(np.concatenate(held), minlength=1)
-            seen = np.flatnonzero(counts)
-            return pd.DataFrame({"gram": seen, "n": counts[seen]})
+    found = texts.select("fold", "text").mapInPandas(run, "shard int, front bigint, back bigint, fold int, n bigint")
+    return found.groupBy("shard", "front", "back", "fold").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            for text in batch["text"]:
-                held.append(grams(text, classes.value))
-                size += len(held[-1])
-                if size >= CHUNK:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
-
-    return texts.select("text").mapInPandas(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-class KneserNey:
-    """Interpolated modified Kneser-Ney estimates from the counts of the longest n-grams."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.levels = []  # per order: seen n-grams, their discounted shares, contexts, weights of the lower order
-        for order in range(ORDER, 0, -1):
-            of = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-            base = of[0] / max(of[0] + 2 * of[1], 1)
-            discounts = [0.0] + [min(max(k - (k + 1) * base * of[k] / max(of[k - 1], 1), 0.05), k - 0.05) for k in (1, 2, 3)]
-            cut = np.asarray(discounts)[np.minimum(counts, 3)]
-            contexts, at = np.unique(keys // SYMBOLS, return_inverse=True)
-            totals = np.bincount(at, counts)
-            self.levels.append((keys, ((counts - cut) / totals[at]).astype(np.float32), contexts, (np.bincount(at, cut) / totals).astype(np.float32)))
-            # a shorter n-gram counts as often as different symbols come before it
-            keys, counts = np.unique(keys % SYMBOLS ** (order - 1), return_counts=True)
-
-    def surprise(self) -> np.ndarray:
-        """Negative log probability of every possible n-gram's last symbol."""
-        lower = np.full((1, SYMBOLS), 1 / SYMBOLS, dtype=np.float32)
-        for order, (keys, shares, contexts, weights) in zip(range(1, ORDER + 1), reversed(self.levels)):
-            rest = np.ones(SYMBOLS ** (order - 1), dtype=np.float32)
-            rest[contexts] = weights
-            full = rest.reshape(-1, len(lower), 1) * lower
-            full = full.reshape(-1, SYMBOLS)
-            full.reshape(-1)[keys] += shares
-            lower = full
-        np.log(lower, out=lower)
-        return np.negative(lower, out=lower).reshape(-1)
-
-
-#: The full table of the model used last by a worker, by the model's number.
-_tables: dict[str, np.ndarray] = {}
-
-
-def _surprise(name: str, model) -> np.ndarray:
-    if name not in _tables:
-        _tables.clear()
-        _tables[name] = model.value.surprise()
-    return _tables[name]
-
-
-def perplexities(docs: DataFrame, classes, model) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` (null without text) of every document."""
-
-    name = uuid.uuid4().hex
 
-    def run(batches):
-        surprise = _surprise(name, model)
-        for batch in batches:
-            means = [float(surprise[g].mean(dtype=np.float64)) if len(g := grams(t, classes.value)) else None for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "perplexity": np.exp(np.array(means, dtype=np.float64))})
+def _taught(rows: pd.DataFrame, model: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams and counts of one model: all folds but its own (``FOLDS``: all)."""
+    rows = rows[rows["fold"] != model]
+    front, back = rows["front"].to_numpy().astype(np.uint64), rows["back"].to_numpy().astype(np.uint64)
+    _, first, at = np.unique(_key(front, back), return_index=True, return_inverse=True)
+    return front[first], back[first], np.bincount(at, rows["n"], minlength=len(first)).astype(np.int64)
+
+
+def _shorter(front: np.ndarray, back: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams of ``order`` that end the given ones, of one more; each counts as often as different characters come before it."""
+    front = front & np.uint64((1 << 21 * max(order - 2, 0)) - 1)
+    back = back if order > 1 else back & _LAST
+    _, first, n = np.unique(_key(front, back), return_index=True, return_counts=True)
+    return front[first], back[first], n
+
+
+def discounts(of: np.ndarray) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2 and more, by how many n-grams are counted once to four times."""
+    base = of[0] / max(of[0] + 2 * of[1], 1)
+    return np.array([0.0] + [min(max(k - (k + 1) * base * of[k] / max(of[k - 1], 1), 0.05), k - 0.05) for k in (1, 2, 3)])
+
+
+def _times(n: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(n, 5), minlength=6)[1:5]
+
+
+class Level:
+    """Estimates of one order: discounted shares of the n-grams seen, and what their contexts leave to the lower order."""
+
+    def __init__(self, front: np.ndarray, back: np.ndarray, n: np.ndarray, cuts: np.ndarray):
+        cut = cuts[np.minimum(n, 3)]
+        contexts, at = np.unique(_key(front, back >> _BITS), return_inverse=True)
+        totals = np.bincount(at, n)
+        keys = _key(front, back)
+        order = np.argsort(keys)
+        self.shares = keys[order], ((n - cut) / totals[at])[order]
+        self.rests = contexts, np.bincount(at, cut) / totals
 
-    return docs.select("doc_id", "lang", "text").mapInPandas(run, "doc_id bigint, lang string, perplexity double")
+    def add(self, front: np.ndarray, back: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probabilities of n-grams' last characters from those of the lower order."""
+        return _find(*self.rests, _key(front, back >> _BITS), 1.0) * lower + _find(*self.shares, _key(front, back), 0.0)
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), other)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], other)
+
+
+class Base:
+    """What all shards of a model share: the discounts of its longer n-grams, its pairs and its single characters."""
+
+    def __init__(self, times: dict[int, np.ndarray], pairs: np.ndarray, n: np.ndarray):
+        self.cuts = {order: discounts(of) for order, of in times.items()}
+        none = np.zeros(len(pairs), dtype=np.uint64)
+        front, single, before = _shorter(none, pairs, 1)
+        self.even = 1 / (len(single) + 1)
+        self.levels = [Level(front, single, before, discounts(_times(before))), Level(none, pairs, n, discounts(_times(n)))]
+
+    def lower(self, back: np.ndarray) -> np.ndarray:
+        """Probability of the last of two characters."""
+        none = np.zeros(len(back), dtype=np.uint64)
+        single = self.levels[0].add(none, back & _LAST, np.full(len(back), self.even))
+        return self.levels[1].add(none, back, single)
+
+
+def learn_bases(counts: DataFrame) -> list[Base]:
+    """The shared part of each model, from the table of counts."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for model in range(FOLDS + 1):
+            front, back, n = _taught(rows, model)
+            for order in range(ORDER, 2, -1):
+                out.append(pd.DataFrame({"model": model, "size": order, "value": np.arange(4), "n": _times(n)}))
+                front, back, n = _shorter(front, back, order - 1)
+            # a pair has lost what tells the shards apart, and different characters come before it in each
+            out.append(pd.DataFrame({"model": model, "size": 2, "value": back.astype(np.int64), "n": n}))
+        return pd.concat(out)
+
+    found = counts.groupBy("shard").applyInPandas(run, "model int, size int, value bigint, n bigint")
+    rows = found.groupBy("model", "size", "value").agg(F.sum("n").alias("n")).orderBy("model", "size", "value").toPandas()
+    bases = []
+    for model in range(FOLDS + 1):
+        own = rows[rows["model"] == model]
+        times = {order: own.loc[own["size"] == order, "n"].to_numpy() for order in range(3, ORDER + 1)}
+        pairs = own[own["size"] == 2]
+        bases.append(Base(times, pairs["value"].to_numpy().astype(np.uint64), pairs["n"].to_numpy()))
+    return bases
+
+
+def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``trusted`` and ``perplexity`` (null without text) of every document.
+
+    ``docs`` also has ``fold``: the one a trusted text belongs to, or ``FOLDS``.
+    """
+    bases = docs.sparkSession.sparkContext.broadcast(learn_bases(counts))
+    sizes = {r["fold"]: r["size"] or 0 for r in docs.groupBy("fold").agg(F.sum(F.length("text")).alias("size")).collect()}
+    # chunks of one fold each; some more than the size asks for, to occupy all cores
+    chunks = [sizes.get(fold, 0) // CHUNK + (16 if fold == FOLDS else 4) for fold in range(FOLDS + 1)]
+    many = F.element_at(F.array(*map(F.lit, chunks)), F.col("fold") + 1)
+    first = F.element_at(F.array(*(F.lit(sum(chunks[:fold])) for fold in range(FOLDS + 1))), F.col("fold") + 1)
+    dealt = docs.withColumn("chunk", (first + F.pmod(F.xxhash64("doc_id", "text"), many)).cast("int")).repartition(sum(chunks), "chunk")
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        _, front, back, _ = distinct_grams(rows["text"].tolist())
+        shard = _shard(front, back)
+        out = [(s, rows["chunk"].iat[0], rows["fold"].iat[0], front[shard == s].tobytes(), back[shard == s].tobytes()) for s in np.unique(shard)]
+        return pd.DataFrame(out, columns=["shard", "chunk", "fold", "front", "back"])
+
+    def answer(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for model, questions in asked.groupby("fold"):
+            base, levels = bases.value[model], []
+            front, back, n = _taught(rows, model)
+            for order in range(ORDER, 2, -1):
+                levels.insert(0, Level(front, back, n, base.cuts[order]))
+                front, back, n = _shorter(front, back, order - 1)
+            for question in questions.itertuples():
+                front, back = np.frombuffer(question.front, dtype=np.uint64), np.frombuffer(question.back, dtype=np.uint64)
+                chance = base.lower(back)
+                for order, level in enumerate(levels, 3):
+                    chance = level.add(front & np.uint64((1 << 21 * (order - 2)) - 1), back, chance)
+                out.append((question.chunk, question.shard, (-np.log(chance)).astype(np.float32).tobytes()))
+        return pd.DataFrame(out, columns=["chunk", "shard", "surprise"])
+
+    def judge(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        texts = rows["text"].tolist()
+        keys, front, back, _ = distinct_grams(texts)
+        shard, surprise = _shard(front, back), np.zeros(len(keys))
+        for own in answers.itertuples():
+            surprise[shard == own.shard] = np.frombuffer(own.surprise, dtype=np.float32)
+        index, sums = pd.Index(keys), np.zeros(len(texts))
+        for number, front, back in grams(texts):
+            if len(number):
+                sums += np.bincount(number, surprise[index.get_indexer(_key(front, back))], minlength=len(texts))
+        lengths = np.array([len(t or "") for t in texts])
+        means = np.where(lengths > 0, sums / np.maximum(lengths, 1), np.nan)
+        return pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "trusted": rows["fold"] < FOLDS, "perplexity": np.exp(means)})
+
+    asked = dealt.groupBy("chunk").applyInPandas(ask, "shard int, chunk int, fold int, front binary, back binary")
+    answers = asked.groupBy("shard").cogroup(counts.groupBy("shard")).applyInPandas(answer, "chunk int, shard int, surprise binary")
+    scored = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(judge, "doc_id bigint, lang string, trusted boolean, perplexity double")
+    return scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None).cast("double")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, tolerance: float = TOLERANCE) -> DataFrame:
     """Decide for each document whether it reads like trusted text of its language.
 
     ``labels`` marks trusted documents with ``quality`` 1.  Their text trains
-    the model, but for one document in ``HELD_OUT``: a model finds what it has
-    seen too easy, so thresholds come from texts that it hasn't.  Returns
-    ``doc_id``, ``lang``, ``perplexity``, ``threshold`` (the quantile of the
-    language's held-out documents times ``tolerance``; of all of them where the
-    language is unknown or has none) and ``accepted``.  Null
-    and empty texts have no perplexity and are not accepted; without trusted
-    text every other document is.  Repeated rows are judged each; other columns
-    are ignored.
+    the model; a model finds what it has seen too easy, so each of them is
+    scored by one trained without its fold.  Returns ``doc_id``, ``lang``,
+    ``perplexity``, ``threshold`` (the quantile of the language's trusted
+    documents times ``tolerance``; of all of them where the language is unknown
+    or has none) and ``accepted``.  Null and empty texts have no perplexity and
+    are not accepted; without trusted text every other document is.  Repeated
+    rows are judged each; other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    trusted_ids = saved(labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct())
-    trusted = join_ids(docs, trusted_ids, "left_semi")
-    sample = [row.text for row in trusted.where("length(text) > 0").select("text").limit(SYMBOL_TEXTS).toLocalIterator()]
-    if not sample:
+    trusted_ids = saved(
+        labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct()
+        .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int"))
+    )
+    counts = saved(count_grams(join_ids(docs, trusted_ids, "inner")))
+    if not counts.take(1):
         return docs.select("doc_id", "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), F.coalesce(F.length("text") > 0, F.lit(False)).alias("accepted"))
-    classes = spark.sparkContext.broadcast(symbol_table(sample))
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    taught = trusted.where(~held_out) if trusted_ids.where(~held_out).take(1) else trusted
-    counts = count_grams(taught, classes).orderBy("gram").toPandas()
-    model = spark.sparkContext.broadcast(KneserNey(counts["gram"].to_numpy(), counts["n"].to_numpy()))
-    scored = saved(perplexities(docs, classes, model))
-    examined = trusted_ids.where(held_out) if trusted_ids.where(held_out).take(1) else trusted_ids
-    known = scored.where("perplexity is not null").join(examined, "doc_id", "left_semi")
+    folded = join_ids(docs, trusted_ids, "left").withColumn("fold", F.coalesce("fold", F.lit(FOLDS)))
+    scored = saved(perplexities(folded, counts))
+    known = scored.where("trusted and perplexity is not null")
     cut = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     by_language = known.where("lang is not null").groupBy("lang").agg(cut.alias("own"))
     threshold = F.coalesce("own", F.lit(known.agg(cut).first()[0]).cast("double")) * tolerance
     return scored.join(F.broadcast(by_language), "lang", "left").select(
-        "doc_id", "lang", "perplexity", threshold.alias("threshold"),
-        F.coalesce(F.col("perplexity") <= F.coalesce(threshold, F.lit(math.inf)), F.lit(False)).alias("accepted"),
+        "doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("accepted")
     )
 
 

@@ -253,6 +253,30 @@ def test_quality_separates_noise_from_trusted_text(spark):
 
 
 def test_probabilities_of_every_context_sum_to_one():
-    keys, counts = np.unique(np.random.default_rng(9).integers(0, quality.SYMBOLS**quality.ORDER, 5000) % 300_000, return_counts=True)
-    total = np.exp(-quality.KneserNey(keys, counts).surprise().reshape(-1, quality.SYMBOLS)).sum(axis=1)
-    assert np.allclose(total, 1, atol=1e-3)
+    rng = random.Random(9)
+    _, front, back, n = quality.distinct_grams(["".join(rng.choice("abcdefgh") for _ in range(3000))])
+    levels, order = [], quality.ORDER
+    ends = front, back, n
+    while order > 2:
+        levels.insert(0, quality.Level(*ends, quality.discounts(quality._times(ends[2]))))
+        order -= 1
+        ends = quality._shorter(*ends[:2], order)
+    base = quality.Base({}, *ends[1:])
+    symbols = np.array([ord(c) for c in "abcdefgh"] + [0x10FFFF], dtype=np.uint64)  # the last one stands for all unseen
+    for context in range(0, len(front), 50):
+        last = (back[context] >> np.uint64(21) << np.uint64(21)) | symbols
+        chance = base.lower(last)
+        for size, level in enumerate(levels, 3):
+            chance = level.add(np.full(len(last), front[context] & np.uint64((1 << 21 * (size - 2)) - 1)), last, chance)
+        assert np.isclose(chance.sum(), 1, atol=1e-6)
+
+
+def test_counts_hold_every_ngram_of_the_texts(spark):
+    rng = random.Random(10)
+    texts = ["".join(chr(0x4E00 + rng.randrange(300)) for _ in range(200)) for _ in range(20)] + ["aaaa", "", None]
+    rows = spark.createDataFrame([(i % 2, t) for i, t in enumerate(texts)], "fold int, text string")
+    want = Counter(p[i : i + 5] for t in texts if t for p in ["    " + t] for i in range(len(t)))
+    got = Counter()
+    for r in quality.count_grams(rows).collect():
+        got["".join(chr(part >> shift & 0x1FFFFF) for part, shifts in ((r.front, (42, 21, 0)), (r.back, (21, 0))) for shift in shifts)] += r.n
+    assert got == want
