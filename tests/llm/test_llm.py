@@ -280,3 +280,15 @@ def test_counts_hold_every_ngram_of_the_texts(spark):
     for r in quality.count_grams(rows).collect():
         got["".join(chr(part >> shift & 0x1FFFFF) for part, shifts in ((r.front, (42, 21, 0)), (r.back, (21, 0))) for shift in shifts)] += r.n
     assert got == want
+
+
+def test_quality_of_a_script_that_comes_last(spark):
+    rng = random.Random(12)
+    words = ["".join(chr(0x0561 + rng.randrange(38)) for _ in range(5)) for _ in range(40)]
+    good = lambda: " ".join(rng.choice(words) for _ in range(80))
+    rows = [(i, sentence(rng, 20)) for i in range(2100)] + [(3000 + i, good()) for i in range(100)]
+    junk = [(4000 + i, " ".join("".join(chr(0x0561 + rng.randrange(38)) for _ in range(5)) for _ in range(80))) for i in range(20)]
+    labels = spark.createDataFrame([(i, 1) for i, _ in rows], "doc_id bigint, quality int")
+    docs = spark.createDataFrame([(i, "hy" if i >= 3000 else "en", t) for i, t in rows + junk], "doc_id bigint, lang string, text string").coalesce(1)
+    got = {r.doc_id: r.accepted for r in quality.judge_quality(docs, labels).collect()}
+    assert not any(got[i] for i, _ in junk) and sum(got[i] for i, _ in rows) >= 0.98 * len(rows)
