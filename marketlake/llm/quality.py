@@ -24,6 +24,8 @@ FOLDS = 5
 QUANTILE = 0.995
 #: Room above the quantile.
 TOLERANCE = 1.05
+#: Trusted texts of a language that weigh as much as what is usual in all languages.
+ENOUGH = 30
 SHARDS = 64
 #: Characters of a chunk, about, and of a piece that is cut into n-grams at once.
 CHUNK, PIECE = 24_000_000, 1_000_000
@@ -248,10 +250,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE
     the model; a model finds what it has seen too easy, so each of them is
     scored by one trained without its fold.  Returns ``doc_id``, ``lang``,
     ``perplexity``, ``threshold`` (the quantile of the language's trusted
-    documents times ``tolerance``; of all of them where the language is unknown
-    or has none) and ``accepted``.  Null and empty texts have no perplexity and
-    are not accepted; without trusted text every other document is.  Repeated
-    rows are judged each; other columns are ignored.
+    documents, raised towards what is usual in all languages where they are few,
+    times ``tolerance``; the quantile of all of them where the language is
+    unknown or has none) and ``accepted``.  Null and empty texts have no
+    perplexity and are not accepted; without trusted text every other document
+    is.  Repeated rows are judged each; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
     trusted_ids = saved(
@@ -264,9 +267,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE
     folded = join_ids(docs, trusted_ids, "left").withColumn("fold", F.coalesce("fold", F.lit(FOLDS)))
     scored = saved(perplexities(folded, counts))
     known = scored.where("trusted and perplexity is not null")
-    cut = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    by_language = known.where("lang is not null").groupBy("lang").agg(cut.alias("own"))
-    threshold = F.coalesce("own", F.lit(known.agg(cut).first()[0]).cast("double")) * tolerance
+    cut = lambda value: F.percentile_approx(value, F.lit(quantile), F.lit(10_000))
+    by_language = saved(
+        known.where("lang is not null").groupBy("lang")
+        .agg(cut("perplexity").alias("own"), F.percentile_approx("perplexity", 0.5).alias("middle"), F.count("*").alias("n"))
+    )
+    # few texts don't show how far a language's perplexities reach above their middle; all languages together do
+    reach = known.join(F.broadcast(by_language), "lang").agg(cut(F.col("perplexity") / F.col("middle"))).first()[0]
+    usual = F.col("middle") * F.lit(reach).cast("double")
+    own = F.greatest("own", (F.col("n") * F.col("own") + ENOUGH * usual) / (F.col("n") + ENOUGH))
+    threshold = F.coalesce(own, F.lit(known.agg(cut("perplexity")).first()[0]).cast("double")) * tolerance
     return scored.join(F.broadcast(by_language), "lang", "left").select(
         "doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("accepted")
     )

@@ -292,3 +292,21 @@ def test_quality_of_a_script_that_comes_last(spark):
     docs = spark.createDataFrame([(i, "hy" if i >= 3000 else "en", t) for i, t in rows + junk], "doc_id bigint, lang string, text string").coalesce(1)
     got = {r.doc_id: r.accepted for r in quality.judge_quality(docs, labels).collect()}
     assert not any(got[i] for i, _ in junk) and sum(got[i] for i, _ in rows) >= 0.98 * len(rows)
+
+
+def test_quality_of_languages_with_few_trusted_texts(spark):
+    rng = random.Random(13)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randrange(3, 8)))
+    make = lambda words: " ".join(rng.choice(words) for _ in range(rng.randrange(20, 60)))
+    common = [word("abcdefghijklmnop") for _ in range(300)]
+    rows, trusted = [(i, "common", make(common)) for i in range(400)], list(range(400))
+    for rare in range(20):
+        words = [word("abcdefghijklmnopqrstuvwxyz") for _ in range(60)]
+        rows += [(1000 + 100 * rare + i, f"rare{rare}", make(words)) for i in range(40)]
+        trusted.append(1000 + 100 * rare)
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    got = quality.judge_quality(docs, spark.createDataFrame([(i, 1) for i in trusted], "doc_id bigint, quality int")).collect()
+    unseen = [r.accepted for r in got if r.doc_id not in trusted]
+    assert len(unseen) == 780 and sum(unseen) >= 0.97 * len(unseen)
+    # one text alone doesn't set the threshold
+    assert all(r.threshold > 1.01 * quality.TOLERANCE * r.perplexity for r in got if r.doc_id in trusted[400:])
