@@ -10,6 +10,8 @@ Trusted texts are judged by a model that has not seen them.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +66,18 @@ def grams(texts: list[str | None]):
         start = end
 
 
+def _pack(front: np.ndarray, back: np.ndarray) -> bytes:
+    """N-grams as bytes, those of equal place together, so that they compress well."""
+    points = np.stack([front >> _BITS * np.uint64(2), front >> _BITS, front, back >> _BITS, back]) & _LAST
+    return zlib.compress(np.ascontiguousarray(points.astype("<u4").view(np.uint8).reshape(ORDER, -1, 4).transpose(0, 2, 1)).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(ORDER, 4, -1)
+    a, b, c, d, e = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0].astype(np.uint64)
+    return (((a << _BITS) | b) << _BITS) | c, (d << _BITS) | e
+
+
 def distinct_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys in ascending order, both parts and counts of the n-grams of some texts."""
     found = []
@@ -204,8 +218,8 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         _, front, back, _ = distinct_grams(rows["text"].tolist())
         shard = _shard(front, back)
-        out = [(s, rows["chunk"].iat[0], rows["fold"].iat[0], front[shard == s].tobytes(), back[shard == s].tobytes()) for s in np.unique(shard)]
-        return pd.DataFrame(out, columns=["shard", "chunk", "fold", "front", "back"])
+        out = [(s, rows["chunk"].iat[0], rows["fold"].iat[0], _pack(front[shard == s], back[shard == s])) for s in np.unique(shard)]
+        return pd.DataFrame(out, columns=["shard", "chunk", "fold", "grams"])
 
     def answer(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -216,7 +230,7 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
                 levels.insert(0, Level(front, back, n, base.cuts[order]))
                 front, back, n = _shorter(front, back, order - 1)
             for question in questions.itertuples():
-                front, back = np.frombuffer(question.front, dtype=np.uint64), np.frombuffer(question.back, dtype=np.uint64)
+                front, back = _unpack(question.grams)
                 chance = base.lower(back)
                 for order, level in enumerate(levels, 3):
                     chance = level.add(front & np.uint64((1 << 21 * (order - 2)) - 1), back, chance)
@@ -237,7 +251,7 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
         means = np.where(lengths > 0, sums / np.maximum(lengths, 1), np.nan)
         return pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "trusted": rows["fold"] < FOLDS, "perplexity": np.exp(means)})
 
-    asked = dealt.groupBy("chunk").applyInPandas(ask, "shard int, chunk int, fold int, front binary, back binary")
+    asked = dealt.groupBy("chunk").applyInPandas(ask, "shard int, chunk int, fold int, grams binary")
     answers = asked.groupBy("shard").cogroup(counts.groupBy("shard")).applyInPandas(answer, "chunk int, shard int, surprise binary")
     scored = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(judge, "doc_id bigint, lang string, trusted boolean, perplexity double")
     return scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None).cast("double")))
