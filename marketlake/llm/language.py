@@ -24,8 +24,8 @@ TAUGHT = 3_000
 #: An n-gram belongs to a language with this share of its highest rate anywhere.
 PRESENT = 0.2
 LEAST_COUNT = 3
-#: Languages in one mask.
-MOST_LANGUAGES = 63
+#: Languages in one mask; more have further masks.
+MASKED = 63
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 _SPACE = 32
@@ -74,20 +74,21 @@ class LanguageFilters:
 
     def __init__(self, languages: list[str], known: pd.DataFrame):
         self.languages = languages
-        self.masks = np.zeros(CELLS, dtype=np.uint64)
-        for bit, language in enumerate(languages):
-            grams = known.loc[known["lang"] == language, "gram"].to_numpy().view(np.uint64)
-            for cell in _cells(grams):
-                self.masks[cell] |= np.uint64(1 << bit)
-        bits = range(len(languages))
-        self.false_rate = np.array([float((self.masks >> np.uint64(b) & np.uint64(1)).mean()) ** PROBES for b in bits])
+        self.masks = np.zeros((-(-len(languages) // MASKED), CELLS), dtype=np.uint64)
+        self.places = [(i // MASKED, np.uint64(1 << i % MASKED)) for i in range(len(languages))]
+        known = dict(tuple(known.groupby("lang")["gram"]))
+        for language, (mask, bit) in zip(languages, self.places):
+            if language in known:
+                for cell in _cells(known[language].to_numpy().view(np.uint64)):
+                    self.masks[mask, cell] |= bit
+        self.false_rate = np.array([(np.count_nonzero(self.masks[mask] & bit) / CELLS) ** PROBES for mask, bit in self.places])
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """Mask of all languages that contain each n-gram."""
+        """Masks of all languages that contain each n-gram: masks x n-grams."""
         first, *others = _cells(grams)
-        found = self.masks[first]
+        found = self.masks[:, first]
         for cell in others:
-            found &= self.masks[cell]
+            found &= self.masks[:, cell]
         return found
 
     def decide(self, grams: np.ndarray) -> tuple[str, float]:
@@ -95,7 +96,7 @@ class LanguageFilters:
         if not len(grams):
             return UNKNOWN, 0.0
         found = self.containing(grams)
-        hits = np.array([np.count_nonzero(found & np.uint64(1 << b)) for b in range(len(self.languages))], dtype=np.float64)
+        hits = np.array([np.count_nonzero(found[mask] & bit) for mask, bit in self.places], dtype=np.float64)
         true = np.maximum((hits - len(grams) * self.false_rate) / (1 - self.false_rate), 0)
         best = int(np.argmax(true))
         rest = float(np.delete(true, best).max(initial=0))
@@ -118,8 +119,6 @@ def learn_filters(examples: DataFrame, taught: int = TAUGHT) -> LanguageFilters
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
     if not languages:
         return None
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a mask holds {MOST_LANGUAGES}")
     share = F.create_map(*(F.lit(v) for language in languages for v in (language, int(1_000_000 * min(1.0, taught / sizes[language])))))
     picked = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
 

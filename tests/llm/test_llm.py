@@ -230,6 +230,15 @@ def test_languages_of_unseen_texts(spark):
     assert language.learn_filters(learned.limit(0)) is None
 
 
+def test_more_languages_than_a_mask_holds(spark):
+    rng = random.Random(14)
+    words = {f"l{i}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(8)] for i in range(130)}
+    make = lambda l: " ".join(rng.choice(words[l]) for _ in range(30))
+    filters = language.learn_filters(spark.createDataFrame([(l, make(l)) for l in words for _ in range(5)], "lang string, text string"))
+    docs = documents(spark, [(i, make(f"l{i}")) for i in range(130)])
+    assert all(r.lang_pred == f"l{r.doc_id}" for r in language.identify_languages(docs, filters).collect())
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(7)
     rows = [(i, sentence(rng, 40) + (" vileword" if i % 4 == 0 else "")) for i in range(400)]
