@@ -75,6 +75,11 @@ def scan_responses(replies: DataFrame) -> DataFrame:
     return out.withColumn("status", status)
 
 
+def trades_list(result: Column) -> Column:
+    """Trades of a reply, sent as a list or as ``{trades: list}``; else null."""
+    return F.coalesce(V.as_array(result), V.as_array(V.field(result, "$.trades")))
+
+
 def _elements_and_failure(df: DataFrame) -> DataFrame:
     """Attach ``elements`` (array<variant>) and reply-level ``fail_stage``/``fail_reason``.
 
@@ -82,10 +87,9 @@ def _elements_and_failure(df: DataFrame) -> DataFrame:
     """
     res = F.col("result")
     shape = F.col("_shape")
-    trades_list = F.coalesce(V.as_array(res), V.as_array(V.field(res, "$.trades")))
     elements = (
         F.when(shape == "list", V.as_array(res))
-        .when(shape == "trades", trades_list)
+        .when(shape == "trades", trades_list(res))
         .when(shape == "candles", V.as_array(V.field(res, "$.data")))
         .when((shape == "object") & V.is_object(res), F.array(res))
     )
