@@ -15,14 +15,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.operators.dedupe import capture_order, latest_by_key
 from marketlake.operators.normalize import NORMALIZERS
-from marketlake.session import checkpoint_root, configure, input_token, work_dir
+from marketlake.session import checkpoint_root, configure, new_dir
 from marketlake.sources import lake
 from marketlake.sources.lake import DatasetSpec
 from marketlake.sources.responses import spread, unwrap
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import SCHEMAS, read_table
 
 #: Lake datasets written by each feed.
 DATASETS: dict[str, DatasetSpec] = {
@@ -115,11 +116,6 @@ FEEDS = list(DATASETS)
 _NOT_STORED = ["landed_at", "error", "fail_stage", "fail_reason", "outcome", "reject_reason", "feed"]
 
 
-def lake_root(spark: SparkSession, base_dir: str) -> str:
-    """Lake folder for replies read from ``base_dir`` (under the shared checkpoint root)."""
-    return work_dir(spark, "lake", input_token(base_dir))
-
-
 def staged_by_feed(replies: DataFrame) -> DataFrame:
     """Replies written once to a folder for each feed.
 
@@ -208,34 +204,37 @@ def ingest_feed(
     return FeedRun(feed, normalized, partitions)
 
 
-def _ingest(spark: SparkSession, base_dir: str, feed: str) -> tuple[str, FeedRun]:
-    configure(spark)
-    root = lake_root(spark, base_dir)
-    replies = read_table(spark, base_dir, "responses").where(F.col("feed") == feed)
-    return root, ingest_feed(spark, replies, feed, root)
+def stored_columns(spark: SparkSession, feed: str) -> StructType:
+    """Columns and types that a feed's accepted rows have in the lake."""
+    nothing = spark.createDataFrame([], SCHEMAS["responses"])
+    return accepted_rows(NORMALIZERS[feed](unwrap(nothing)), feed).schema
 
 
 def read_dataset(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    if feed == "instruments":
-        parts = [
-            lake.read_lake(spark, root, spec)
-            for spec in (DATASETS[feed], FUTURE_INSTRUMENTS)
-            if lake.lake_exists(spark, lake.dataset_path(root, spec))
-        ]
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra)
-        return out
-    return lake.read_lake(spark, root, DATASETS[feed])
+    """Everything a lake holds of one feed; nothing if none of it was ever written."""
+    columns = stored_columns(spark, feed)
+    stored = lake.read_lake(spark, root, DATASETS[feed], columns)
+    return stored.unionByName(lake.read_lake(spark, root, FUTURE_INSTRUMENTS, columns)) if feed == "instruments" else stored
+
+
+def _ingest(spark: SparkSession, base_dir: str, feed: str, root: str | None) -> DataFrame:
+    """Take one feed's replies into the lake at ``root`` (a new one if null) and read the feed's dataset."""
+    configure(spark)
+    root = root or new_dir(spark, "lake")
+    replies = read_table(spark, base_dir, "responses").where(F.col("feed") == feed)
+    ingest_feed(spark, replies, feed, root)
+    return read_dataset(spark, root, feed)
 
 
-# -- query entry points (spark, base_dir) -> DataFrame -----------------------
+# -- jobs over the stored replies -------------------------------------------
+#
+# ``root`` names the lake to write to; without it the job starts a new one, so
+# that its result follows from the replies alone.
 
 
-def ingest_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_trades(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Trade replies -> trade lake (one row per trade and capture hour)."""
-    root, _ = _ingest(spark, base_dir, "trades")
-    return read_dataset(spark, root, "trades").select(
+    return _ingest(spark, base_dir, "trades", root).select(
         "instrument_name",
         "trade_id",
         "snapshot_time",
@@ -258,10 +257,9 @@ def ingest_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_option_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_option_summaries(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Option chain replies -> option summary lake."""
-    root, _ = _ingest(spark, base_dir, "option_summary")
-    return read_dataset(spark, root, "option_summary").select(
+    return _ingest(spark, base_dir, "option_summary", root).select(
         "currency",
         "instrument_name",
         "snapshot_time",
@@ -284,10 +282,9 @@ def ingest_option_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_option_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_option_tickers(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Per-contract ticker replies -> ticker lake with flattened Greeks and stats."""
-    root, _ = _ingest(spark, base_dir, "option_ticker")
-    return read_dataset(spark, root, "option_ticker").select(
+    return _ingest(spark, base_dir, "option_ticker", root).select(
         "instrument_name",
         "snapshot_time",
         "currency",
@@ -335,14 +332,13 @@ def book_depth_report(normalized: DataFrame) -> DataFrame:
     )
 
 
-def ingest_option_books(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_option_books(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Option book replies -> option depth lake, well-formed levels counted.
 
     A book that did not change is captured again, also in the next hour's
     partition; one row remains for each snapshot, from its latest capture.
     """
-    root, _ = _ingest(spark, base_dir, "option_book")
-    captures = read_dataset(spark, root, "option_book")
+    captures = _ingest(spark, base_dir, "option_book", root)
     return latest_by_key(captures, DATASETS["option_book"].key, capture_order("pos")).select(
         "instrument_name",
         F.col("depth").cast("bigint").alias("depth"),
@@ -368,10 +364,9 @@ def ingest_option_books(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_futures_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_futures_summaries(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Futures summary replies -> futures lake with computed mid price."""
-    root, _ = _ingest(spark, base_dir, "futures_summary")
-    return read_dataset(spark, root, "futures_summary").select(
+    return _ingest(spark, base_dir, "futures_summary", root).select(
         "instrument_name",
         "snapshot_time",
         "currency",
@@ -394,10 +389,9 @@ def ingest_futures_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_perp_books(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_perp_books(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Perpetual book replies -> perpetual book lake under canonical symbols."""
-    root, _ = _ingest(spark, base_dir, "perp_book")
-    return read_dataset(spark, root, "perp_book").select(
+    return _ingest(spark, base_dir, "perp_book", root).select(
         "symbol",
         F.col("depth").cast("bigint").alias("depth"),
         "event_time",
@@ -412,10 +406,9 @@ def ingest_perp_books(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_instrument_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_instrument_metadata(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Instrument lists -> daily reference data, futures and the rest apart."""
-    root, _ = _ingest(spark, base_dir, "instruments")
-    return read_dataset(spark, root, "instruments").select(
+    return _ingest(spark, base_dir, "instruments", root).select(
         "dataset",
         "instrument_name",
         "snapshot_date",
@@ -437,16 +430,14 @@ def ingest_instrument_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_index_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_index_prices(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Index price replies -> one price per index per minute."""
-    root, _ = _ingest(spark, base_dir, "index_price")
-    return read_dataset(spark, root, "index_price").select("index_name", "event_time", "snapshot_time", "price")
+    return _ingest(spark, base_dir, "index_price", root).select("index_name", "event_time", "snapshot_time", "price")
 
 
-def ingest_vol_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_vol_candles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Volatility candle replies -> OHLC rows, later captures revising earlier ones."""
-    root, _ = _ingest(spark, base_dir, "vol_candles")
-    return read_dataset(spark, root, "vol_candles").select(
+    return _ingest(spark, base_dir, "vol_candles", root).select(
         "currency",
         "timestamp",
         F.col("resolution").cast("bigint").alias("resolution"),
@@ -458,10 +449,10 @@ def ingest_vol_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_all_feeds(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Ingest all nine feeds; return the per-run, per-feed outcome report."""
     configure(spark)
-    root = lake_root(spark, base_dir)
+    root = root or new_dir(spark, "lake")
     replies = staged_by_feed(read_table(spark, base_dir, "responses"))
     reports, bad = None, None
     for feed in FEEDS:
@@ -495,7 +486,7 @@ def option_book_run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return book_depth_report(normalize_feed(replies, "option_book"))
 
 
-def rebuild_trade_hour(spark: SparkSession, base_dir: str, hour=None) -> DataFrame:
+def rebuild_trade_hour(spark: SparkSession, base_dir: str, hour=None, root: str | None = None) -> DataFrame:
     """Rebuild one hour of the trade lake from the replies, replacing only that hour.
 
     ``hour`` defaults to the hour holding the most trade replies (earliest on
@@ -503,7 +494,7 @@ def rebuild_trade_hour(spark: SparkSession, base_dir: str, hour=None) -> DataFra
     hour without a trade left becomes empty.
     """
     configure(spark)
-    root = lake_root(spark, base_dir)
+    root = root or new_dir(spark, "lake")
     replies = read_table(spark, base_dir, "responses").where(F.col("feed") == "trades")
     if hour is None:
         busiest = (

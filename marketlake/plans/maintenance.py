@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.operators.dedupe import latest_by_key, merge_batches
-from marketlake.session import configure, input_token, work_dir
+from marketlake.session import configure, new_dir
 from marketlake.sources import lake
 from marketlake.sources.lake import DatasetSpec
 from marketlake.sources.tables import SCHEMAS, read_table
@@ -80,16 +81,16 @@ def apply_batches(df: DataFrame, root: str, spec: DatasetSpec, batch_col: str =
     )
 
 
-def upsert_trade_lake(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored trade captures applied run by run to an hourly lake; the final lake.
+def upsert_trade_lake(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stored trade captures applied run by run to the hourly lake at ``root`` (else a new one); the final lake.
 
     How many partitions each run wrote is kept beside the lake, in ``batches``.
     """
     configure(spark)
-    root = work_dir(spark, "trade-hours", input_token(base_dir))
+    root = root or new_dir(spark, "trade-hours")
     written = apply_batches(read_table(spark, base_dir, "trade_tape"), root, TRADE_HOURS)
     written.write.mode("overwrite").parquet(f"{root}/batches")
-    stored = lake.read_lake(spark, root, TRADE_HOURS)
+    stored = lake.read_lake(spark, root, TRADE_HOURS, SCHEMAS["trade_tape"])
     return stored.select(
         F.date_trunc("hour", "snapshot_time").alias("hour"),
         "instrument_name", "trade_id", "snapshot_time", "ingested_at", "run_id",
@@ -97,12 +98,12 @@ def upsert_trade_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def migrate_dataset_alias(spark: SparkSession, base_dir: str) -> DataFrame:
+def migrate_dataset_alias(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Legacy perpetual book datasets folded into the current one, de-duplicated.
 
     A row of the current dataset beats a legacy row with the same key, then
     the latest ingested_at wins; the merged rows are rewritten under the
-    current dataset's hourly partitions.
+    current dataset's hourly partitions at ``root`` (else a new one).
     """
     configure(spark)
     books = read_table(spark, base_dir, "perp_books")
@@ -111,8 +112,7 @@ def migrate_dataset_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     best = latest_by_key(
         ranked, list(PERP_BOOKS.key), [F.col("from_legacy").asc(), F.col("ingested_at").desc(), F.col("run_id").desc()]
     ).checkpoint(eager=True)
-    root = work_dir(spark, "book-alias", input_token(base_dir))
-    lake.write_hourly_lake(best.drop("from_legacy"), root, CURRENT_BOOKS)
+    lake.write_hourly_lake(best.drop("from_legacy"), root or new_dir(spark, "book-alias"), CURRENT_BOOKS)
     return best.select("symbol", "depth", "event_time", "ingested_at", "mark_price", "from_legacy")
 
 
@@ -137,54 +137,38 @@ def merge_book_batches(batches: Sequence[DataFrame]) -> DataFrame:
 
 def migrate_daily_to_hourly(
     spark: SparkSession,
-    root: str,
+    old_root: str,
+    new_root: str,
     spec: DatasetSpec,
-    schema,
+    schema: StructType,
 ) -> DataFrame:
-    """Split day files of a dataset into hour partitions, merging into existing hours.
-
-    Day files sit directly in ``date=DD`` folders; hourly files one level
-    deeper.  The two layouts are read separately (one partition discovery
-    each), day rows are assigned to the UTC hour of the dataset's time
-    column and merged: a day-file row beats an existing hourly row with the
-    same key, and among day-file rows the latest ingested_at wins.  Only
-    target hours are rewritten.  Source day files are left in place and
-    listed in the result's ``source_files`` so the caller can retire them.
-
-    Returns one row per target hour: rows_from_day, rows_after, source_files.
+    """Publish a dataset that has day files as an hourly one under another root.
+
+    Day files sit directly in ``date=DD`` folders, hourly files one level deeper.
+    All rows of both go to the UTC hour of the dataset's time column: a day-file
+    row beats an hourly row of the old root with the same key, and among day-file
+    rows the latest ingested_at wins.  They are merged into what the new root
+    already holds, where a later ingested_at stays.  So the job can be run again
+    after more day files have come, or after newer rows were written to the new
+    root.  The old root is only read; retiring it is up to the caller.
+
+    Returns one row per hour that day files had rows for: rows_from_day,
+    rows_after and source_files.
     """
-    path = lake.dataset_path(root, spec)
-    day_glob = f"{path}/year=*/month=*/date=*/*.parquet"
-    hour_glob = f"{path}/year=*/month=*/date=*/hour=*/*.parquet"
-    if not lake.matches(spark, day_glob):
-        return spark.createDataFrame([], "hour timestamp, rows_from_day bigint, rows_after bigint, source_files bigint")
-    day = (
-        spark.read.schema(schema).option("basePath", path).parquet(day_glob)
-        .withColumn("_src", F.input_file_name())
-    )
-    day = lake.with_time_parts(day, spec.time_col, True)
-    parts = spec.parts
-    from_day = day.groupBy(*parts).agg(
-        F.count(F.lit(1)).alias("rows_from_day"), F.count_distinct("_src").alias("source_files")
-    )
-    day_rows = day.drop("_src").withColumn("_input", F.lit(1))
-    union = day_rows
-    if lake.matches(spark, hour_glob):
-        from pyspark.sql import types as T
-
-        part_schema = T.StructType(list(schema.fields) + [T.StructField(c, T.StringType()) for c in parts])
-        hourly = spark.read.schema(part_schema).option("basePath", path).parquet(hour_glob)
-        hourly = hourly.join(from_day.select(*parts), parts, "left_semi").withColumn("_input", F.lit(0))
-        union = hourly.unionByName(day_rows.select(*hourly.columns))
-    merged = latest_by_key(
-        union, [*parts, *spec.key], [F.col("_input").desc(), F.col("ingested_at").desc()]
-    ).drop("_input").checkpoint(eager=True)
-    lake.write_hourly_lake(merged, root, spec)
-    after = merged.groupBy(*parts).agg(F.count(F.lit(1)).alias("rows_after"))
-    out = from_day.join(after, parts)
-    hour = F.to_timestamp(F.concat_ws("-", "year", "month", "date", "hour"), "yyyy-MM-dd-HH")
-    return out.select(hour.alias("hour"), "rows_from_day", "rows_after", "source_files")
-
-
-def trade_tape_schema():
-    return SCHEMAS["trade_tape"]
+    old = lake.dataset_path(old_root, spec)
+
+    def stored(pattern: str) -> DataFrame:
+        if not lake.matches(spark, f"{old}/{pattern}"):
+            return spark.createDataFrame([], schema).withColumn("_file", F.lit(None).cast("string"))
+        return spark.read.schema(schema).parquet(f"{old}/{pattern}").withColumn("_file", F.input_file_name())
+
+    from_day = lake.with_time_parts(stored("year=*/month=*/date=*/*.parquet"), spec.time_col)
+    hourly = lake.with_time_parts(stored("year=*/month=*/date=*/hour=*/*.parquet"), spec.time_col)
+    hours = spec.time_parts
+    moved = from_day.groupBy(*hours).agg(F.count("*").alias("rows_from_day"), F.count_distinct("_file").alias("source_files"))
+    both = from_day.withColumn("_day", F.lit(1)).unionByName(hourly.withColumn("_day", F.lit(0))).drop("_file")
+    merged = latest_by_key(both, [*hours, *spec.key], [F.col("_day").desc(), F.col("ingested_at").desc()]).drop("_day")
+    lake.upsert_lake(spark, merged.checkpoint(), new_root, spec, [F.col("ingested_at").desc_nulls_last()])
+    after = lake.read_lake(spark, new_root, spec, schema).groupBy(*hours).agg(F.count("*").alias("rows_after"))
+    hour = F.to_timestamp(F.concat_ws("-", *hours), "yyyy-MM-dd-HH")
+    return moved.join(after, hours).select(hour.alias("hour"), "rows_from_day", "rows_after", "source_files")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on: UTC wall clock, adaptive execution, JSON objects that repeat a key.
+#: Settings every job relies on: UTC wall clock, adaptive execution, JSON objects that repeat a key,
+#: and streaming state on the executors' disks, of which a batch saves the changes only.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -40,17 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder of a dataset or stream that outlives the application.
+def new_dir(spark: SparkSession, name: str) -> str:
+    """A folder that no other run uses, for a job whose caller names none.
 
     It lies under ``spark.marketlake.root``, or under the checkpoint folder if
-    that isn't set, and depends on ``parts`` alone: a new application goes on
-    with the lakes and streams of the one before.
+    that isn't set.
     """
     root = spark.conf.get("spark.marketlake.root", None) or checkpoint_root(spark)
-    return "/".join([root.rstrip("/"), "marketlake", *parts])
-
-
-def input_token(path: str) -> str:
-    """Short stable token naming an input folder inside a work folder."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([root.rstrip("/"), "marketlake", f"{name}-{uuid.uuid4().hex}"])

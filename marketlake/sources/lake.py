@@ -129,21 +129,18 @@ def lake_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_lake(
-    spark: SparkSession,
-    root: str,
-    spec: DatasetSpec,
-    schema: T.StructType | None = None,
-) -> DataFrame:
-    """Read a dataset with partition columns typed as strings ('07' stays '07')."""
+def read_lake(spark: SparkSession, root: str, spec: DatasetSpec, schema: T.StructType) -> DataFrame:
+    """Read a dataset under its declared types; partition columns are strings ('07' stays '07').
+
+    ``schema`` has the dataset's columns, with or without those it is partitioned
+    by.  A dataset that was never written, or written without rows, is empty.
+    """
     path = dataset_path(root, spec)
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        part_fields = [T.StructField(c, T.StringType()) for c in spec.parts if c not in schema.fieldNames()]
-        reader = reader.schema(T.StructType(list(schema.fields) + part_fields))
-    else:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    return reader.parquet(path)
+    stored = [f for f in schema.fields if f.name not in spec.parts]
+    full = T.StructType([*stored, *[T.StructField(c, T.StringType()) for c in spec.parts]])
+    if not lake_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.option("basePath", path).schema(full).parquet(path)
 
 
 def upsert_lake(
@@ -181,7 +178,7 @@ def upsert_lake(
     ).first()
     tasks = write_tasks(stats["folders"], stats["rows"])
     if lake_exists(spark, path):
-        stored = read_lake(spark, root, spec, schema=_data_schema(batch.drop("_input"), parts))
+        stored = read_lake(spark, root, spec, schema=batch.drop("_input").schema)
         touched = batch.select(*parts).distinct()
         if stats["rows"] == 0:
             return touched
@@ -205,10 +202,6 @@ def _label(spec: DatasetSpec) -> Column:
     return F.concat(*[F.col(c) for c in cols])
 
 
-def _data_schema(df: DataFrame, parts: Sequence[str]) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields if f.name not in parts])
-
-
 def scan_lake(
     spark: SparkSession,
     root: str,
@@ -224,7 +217,7 @@ def scan_lake(
     filter, so the hour-label bounds are added explicitly; they are pure
     partition predicates and prune directories before any file is opened.
     """
-    df = read_lake(spark, root, spec, schema=schema)
+    df = read_lake(spark, root, spec, schema)
     t = F.col(spec.time_col)
     pattern = "yyyyMMddHH" if spec.hourly else "yyyyMMdd"
     if start is not None:

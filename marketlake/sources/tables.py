@@ -25,7 +25,7 @@ _TYPES = {
 }
 
 
-def _schema(columns: str) -> T.StructType:
+def flat_schema(columns: str) -> T.StructType:
     """Flat schema from "name type, name type, ..." using the scalar types above."""
     fields = []
     for item in columns.split(","):
@@ -36,13 +36,13 @@ def _schema(columns: str) -> T.StructType:
 
 SCHEMAS: dict[str, T.StructType] = {
     # one row per landed exchange reply, with its request context
-    "responses": _schema(
+    "responses": flat_schema(
         "reply_id bigint, landed_at timestamp, feed string, run_started_at timestamp, "
         "request_seq bigint, requested_currency string, kind string, requested_symbol string, "
         "depth bigint, resolution bigint, fetch_duration_s double, body string, error string"
     ),
     # stored trade rows, one per trade per capture
-    "trade_tape": _schema(
+    "trade_tape": flat_schema(
         "trade_id string, instrument_name string, requested_currency string, kind string, "
         "instrument_type string, trade_sequence bigint, exchange_timestamp timestamp, "
         "snapshot_time timestamp, ingested_at timestamp, run_id string, price double, "
@@ -50,7 +50,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "index_price double, iv double, liquidation string, block_trade_id string, source string"
     ),
     # option chain summaries, one row per listed option per capture
-    "chain_quotes": _schema(
+    "chain_quotes": flat_schema(
         "instrument_name string, currency string, snapshot_time timestamp, run_id string, "
         "ingested_at timestamp, base_currency string, quote_currency string, bid_price double, "
         "ask_price double, mid_price double, mark_price double, mark_iv double, "
@@ -60,38 +60,38 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     # stored perpetual order-book snapshots
     "perp_books": T.StructType(
-        _schema(
+        flat_schema(
             "symbol string, dataset_type string, event_time timestamp, ingested_at timestamp, "
             "run_id string, source string, depth bigint, fetch_duration_s double"
         ).fields
         + [T.StructField("bids", LEVELS), T.StructField("asks", LEVELS)]
-        + _schema(
+        + flat_schema(
             "mark_price double, index_price double, open_interest double, funding_8h double, "
             "current_funding double"
         ).fields
     ),
     # stored option order-book snapshots
     "option_books": T.StructType(
-        _schema(
+        flat_schema(
             "instrument_name string, currency string, exchange_timestamp timestamp, "
             "snapshot_time timestamp, ingested_at timestamp, run_id string, source string, "
             "depth bigint, fetch_duration_s double"
         ).fields
         + [T.StructField("bids", LEVELS), T.StructField("asks", LEVELS)]
-        + _schema("mark_price double, mark_iv double, underlying_price double, open_interest double").fields
+        + flat_schema("mark_price double, mark_iv double, underlying_price double, open_interest double").fields
     ),
     # futures summaries, one row per listed future per capture
-    "futures_quotes": _schema(
+    "futures_quotes": flat_schema(
         "instrument_name string, currency string, instrument_type string, snapshot_time timestamp, "
         "ingested_at timestamp, run_id string, bid_price double, ask_price double, mark_price double, "
         "open_interest double, volume double, volume_usd double"
     ),
     # index prices by minute
-    "index_prices": _schema(
+    "index_prices": flat_schema(
         "index_name string, event_time timestamp, ingested_at timestamp, run_id string, price double"
     ),
     # daily contract reference data
-    "instrument_meta": _schema(
+    "instrument_meta": flat_schema(
         "instrument_name string, snapshot_date date, run_id string, ingested_at timestamp, "
         "kind string, base_currency string, quote_currency string, counter_currency string, "
         "settlement_currency string, instrument_type string, settlement_period string, "
@@ -100,7 +100,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "expiration_timestamp timestamp, option_type string, strike double"
     ),
     # user symbol lists in free text
-    "watchlists": _schema(
+    "watchlists": flat_schema(
         "list_id bigint, owner string, list_kind string, entries string, updated_at timestamp"
     ),
 }

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.plans import maintenance as M
 from marketlake.sources import lake
@@ -21,11 +22,12 @@ def t(h, m=0):
     return dt.datetime(2026, 5, 24, h, m)
 
 
+def stored(spark, root, spec=SPEC, columns=COLS):
+    return lake.read_lake(spark, root, spec, StructType.fromDDL(columns))
+
+
 def rows(spark, root):
-    return sorted(
-        (r.instrument_name, r.trade_id, r.snapshot_time, r.price, r.run_id, r.hour)
-        for r in lake.read_lake(spark, root, SPEC).collect()
-    )
+    return sorted((r.instrument_name, r.trade_id, r.snapshot_time, r.price, r.run_id, r.hour) for r in stored(spark, root).collect())
 
 
 def test_partition_layout(spark):
@@ -57,7 +59,7 @@ def test_second_batch_keeps_stored_rows_of_a_null_partition(spark):
     cols = "trade_id string, snapshot_time timestamp, depth bigint"
     for name in ("a", "b"):
         lake.upsert_lake(spark, spark.createDataFrame([(name, t(5), None)], cols), root, spec)
-    assert sorted(r.trade_id for r in lake.read_lake(spark, root, spec).collect()) == ["a", "b"]
+    assert sorted(r.trade_id for r in stored(spark, root, spec, cols).collect()) == ["a", "b"]
 
 
 def test_repeat_across_hours_is_kept_per_hour(spark):
@@ -72,9 +74,9 @@ def test_replaced_hour_holds_only_new_rows(spark):
     lake.upsert_lake(spark, spark.createDataFrame([("BTC-1", str(h), t(h), t(h), 1.0, "a") for h in (7, 8)], COLS), root, SPEC)
     again = lake.with_time_parts(spark.createDataFrame([("BTC-1", "9", t(7, 5), t(7, 5), 2.0, "b")], COLS), SPEC.time_col)
     lake.replace_hour(again, root, SPEC, t(7))
-    assert sorted(r.trade_id for r in lake.read_lake(spark, root, SPEC).collect()) == ["8", "9"]
+    assert sorted(r.trade_id for r in stored(spark, root).collect()) == ["8", "9"]
     lake.replace_hour(again.limit(0), root, SPEC, t(7))
-    assert [r.trade_id for r in lake.read_lake(spark, root, SPEC).collect()] == ["8"]
+    assert [r.trade_id for r in stored(spark, root).collect()] == ["8"]
 
 
 def test_untouched_partitions_are_not_rewritten(spark):
@@ -90,7 +92,7 @@ def test_scan_lake_prunes_partitions(spark):
     root = tempfile.mkdtemp()
     df = spark.createDataFrame([("BTC-1", str(h), t(h), t(h), 1.0, "a") for h in range(5, 10)], COLS)
     lake.upsert_lake(spark, df, root, SPEC)
-    schema = spark.createDataFrame([], COLS).schema
+    schema = StructType.fromDDL(COLS)
     scanned = lake.scan_lake(spark, root, SPEC, schema, start=t(6), end=t(8))
     assert sorted(r.trade_id for r in scanned.collect()) == ["6", "7"]
     plan = scanned._jdf.queryExecution().executedPlan().toString()
@@ -116,23 +118,49 @@ def test_batches_in_order_equal_sequential_upserts(spark):
     assert [r[3] for r in rows(spark, root_once)] == [2.0, 3.0]
 
 
-def test_daily_files_migrate_into_hours(spark):
+def test_a_dataset_without_rows_reads_as_empty(spark):
     root = tempfile.mkdtemp()
+    assert rows(spark, root) == []  # never written
+    nothing = spark.createDataFrame([], COLS)
+    lake.write_hourly_lake(nothing, root, SPEC)
+    assert rows(spark, root) == []
+    lake.upsert_lake(spark, nothing, root, SPEC)
+    lake.upsert_lake(spark, spark.createDataFrame([("BTC-1", "1", t(7), t(7), 1.0, "a")], COLS), root, SPEC)
+    assert [r[1] for r in rows(spark, root)] == ["1"]
+
+
+def test_a_migrated_lake_is_read_updated_and_migrated_again(spark):
+    old, new = tempfile.mkdtemp(), tempfile.mkdtemp()
     spec = M.TRADE_HOURS
-    path = lake.dataset_path(root, spec)
+    path = lake.dataset_path(old, spec)
     schema = SCHEMAS["trade_tape"]
-    base = {f.name: None for f in schema.fields}
-
-    def row(tid, snap, ing, price):
-        r = dict(base, trade_id=tid, instrument_name="BTC-PERPETUAL", snapshot_time=snap, ingested_at=ing, price=price)
-        return tuple(r[f.name] for f in schema.fields)
-
-    day = spark.createDataFrame([row("1", t(3, 15), t(3, 16), 1.0), row("2", t(4, 1), t(4, 2), 2.0)], schema)
-    lake.with_time_parts(day, "snapshot_time", hourly=False).coalesce(1).write.partitionBy("year", "month", "date").parquet(path)
-    existing = spark.createDataFrame([row("2", t(4, 0), t(4, 0), 9.0), row("3", t(4, 5), t(4, 5), 3.0)], schema)
-    lake.with_time_parts(existing, "snapshot_time").write.mode("append").partitionBy("year", "month", "date", "hour").parquet(path)
-    summary = {r.hour.hour: (r.rows_from_day, r.rows_after, r.source_files) for r in M.migrate_daily_to_hourly(spark, root, spec, schema).collect()}
-    assert summary == {3: (1, 1, 1), 4: (1, 2, 1)}
-    hourly = spark.read.option("basePath", path).parquet(f"{path}/year=*/month=*/date=*/hour=*")
-    got = sorted((r.hour, r.trade_id, r.price) for r in hourly.collect())
-    assert got == [("03", "1", 1.0), ("04", "2", 2.0), ("04", "3", 3.0)]
+
+    def trades(*given):
+        columns = ("trade_id", "snapshot_time", "ingested_at", "price")
+        named = [dict(zip(columns, row), instrument_name="BTC-PERPETUAL") for row in given]
+        return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in named], schema)
+
+    def land_day(df):
+        days = lake.with_time_parts(df, "snapshot_time", hourly=False).coalesce(1)
+        days.write.mode("append").partitionBy("year", "month", "date").parquet(path)
+
+    def prices():
+        return {(r.hour, r.trade_id): r.price for r in lake.read_lake(spark, new, spec, schema).collect()}
+
+    def migrate():
+        return {r.hour.hour: (r.rows_from_day, r.rows_after, r.source_files) for r in M.migrate_daily_to_hourly(spark, old, new, spec, schema).collect()}
+
+    assert migrate() == {} and prices() == {}
+    land_day(trades(("1", t(3, 15), t(3, 16), 1.0), ("1", t(3, 15), t(3, 20), 1.5), ("2", t(4, 1), t(4, 2), 2.0)))
+    hourly = trades(("2", t(4, 0), t(4, 9), 9.0), ("3", t(4, 5), t(4, 5), 3.0), ("4", t(6), t(6), 4.0))
+    lake.with_time_parts(hourly, "snapshot_time").write.mode("append").partitionBy("year", "month", "date", "hour").parquet(path)
+    files = sorted(glob.glob(f"{old}/**/*.parquet", recursive=True))
+    assert migrate() == {3: (2, 1, 1), 4: (1, 2, 1)}
+    before = {("03", "1"): 1.5, ("04", "2"): 2.0, ("04", "3"): 3.0, ("06", "4"): 4.0}
+    assert prices() == before
+    # a newer row in the migrated lake survives the next migration, which brings in another day file
+    lake.upsert_lake(spark, trades(("1", t(3, 15), t(9), 7.0)), new, spec, [F.col("ingested_at").desc()])
+    land_day(trades(("5", t(3, 59), t(4), 5.0)))
+    assert migrate() == {3: (3, 2, 2), 4: (1, 2, 1)}
+    assert prices() == before | {("03", "1"): 7.0, ("03", "5"): 5.0}
+    assert set(files) < set(glob.glob(f"{old}/**/*.parquet", recursive=True))
