@@ -77,39 +77,37 @@ def candidates(df: DataFrame, date_col: Column) -> DataFrame:
     return out.where(keep).withColumn("moneyness", F.col("strike") / F.col("underlying_price"))
 
 
-def _targets(spark) -> DataFrame:
-    rows = [(t, m, s) for t in TENORS for m in MONEYNESS for s in SIDES]
-    return spark.createDataFrame(rows, "target_tenor bigint, target_moneyness double, side string")
-
-
 def nearest_per_bucket(cands: DataFrame, group: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
     """Best candidate per group and (tenor, moneyness, side) target; targets independent.
 
-    The 60-row target grid is a literal of fixed size and is broadcast; each
-    task pairs its candidates with the targets of their side and reduces to
-    one winner per target before anything is shuffled.
+    All targets are minima of one aggregate over the candidates, so each task
+    passes on one row per group.
     """
     if exclude:
         cands = cands.where(~F.col("instrument_name").isin(*exclude))
-    targets = F.broadcast(_targets(cands.sparkSession))
-    pairs = cands.join(targets, "side")
-    tgap = F.abs(F.col("tenor_days") - F.col("target_tenor"))
-    mgap = F.abs(F.col("moneyness") - F.col("target_moneyness"))
-    rank = F.struct(
-        tgap.alias("tg"), mgap.alias("mg"), (-F.col("score")).alias("ns"),
-        F.col("expiry_date"), F.col("strike"), F.col("instrument_name"),
-    )
-    win = F.struct("instrument_name", tgap.alias("tenor_gap"), mgap.alias("moneyness_gap"), "score")
-    best = pairs.groupBy(*group, "target_tenor", "target_moneyness", "side").agg(F.min_by(win, rank).alias("w"))
-    return best.select(
-        *group,
-        "target_tenor",
-        "target_moneyness",
-        F.when(F.col("side") == "C", F.lit("call")).otherwise(F.lit("put")).alias("option_type"),
-        "w.instrument_name",
-        F.col("w.tenor_gap").cast("bigint").alias("tenor_gap"),
-        "w.moneyness_gap",
-        "w.score",
+
+    def nearest(tenor: int, moneyness: float, side: str) -> Column:
+        rank = F.struct(
+            F.abs(F.col("tenor_days") - tenor).cast("bigint").alias("tenor_gap"),
+            F.abs(F.col("moneyness") - moneyness).alias("moneyness_gap"),
+            (-F.col("score")).alias("lack"), "expiry_date", "strike", "instrument_name",
+        )
+        return F.min(F.when(F.col("side") == side, rank))
+
+    targets = [(t, m, s) for t in TENORS for m in MONEYNESS for s in SIDES]
+    best = cands.groupBy(*group).agg(*[nearest(*target).alias(f"_{i}") for i, target in enumerate(targets)])
+    listed = [
+        F.struct(
+            F.lit(t).cast("bigint").alias("target_tenor"), F.lit(m).alias("target_moneyness"),
+            F.lit("call" if s == "C" else "put").alias("option_type"), F.col(f"_{i}").alias("found"),
+        )
+        for i, (t, m, s) in enumerate(targets)
+    ]
+    return (
+        best.select(*group, F.inline(F.array(*listed)))
+        .where("found is not null")
+        .select(*group, "target_tenor", "target_moneyness", "option_type", "found.instrument_name", "found.tenor_gap",
+                "found.moneyness_gap", (-F.col("found.lack")).alias("score"))
     )
 
 

@@ -115,6 +115,28 @@ def iv_surface_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def surface_vol_index(spark: SparkSession, base_dir: str, target: int = 30) -> DataFrame:
+    """Implied volatility at ``target`` days from the at-the-money options around it, per chain capture.
+
+    Total variance lies on a straight line between the last expiry up to the
+    target and the first from it on; with one of them alone its volatility counts.
+    """
+    df = U.candidates(chain_once(spark, base_dir), F.to_date("snapshot_time")).where("mark_iv > 0")
+    strikes = df.groupBy(*CAPTURE, "expiry_date", "tenor_days", "strike").agg(
+        F.min(F.abs(F.col("moneyness") - 1)).alias("gap"), F.avg("mark_iv").alias("iv")
+    )
+    expiries = strikes.groupBy(*CAPTURE, "expiry_date", F.col("tenor_days").alias("days")).agg(F.min_by("iv", F.struct("gap", "strike")).alias("iv"))
+    point = F.struct("days", "iv")
+    sides = expiries.groupBy(*CAPTURE).agg(
+        F.max(F.when(F.col("days") <= target, point)).alias("near"), F.min(F.when(F.col("days") >= target, point)).alias("far")
+    )
+    out = sides.select(*CAPTURE, *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("near", "far") for c in ("days", "iv")])
+    near, far = (F.pow(f"{side}_iv", F.lit(2)) * F.col(f"{side}_days") for side in ("near", "far"))
+    variance = near + (far - near) * (target - F.col("near_days")) / (F.col("far_days") - F.col("near_days"))
+    between = F.col("near_days") < F.col("far_days")
+    return out.withColumn("vol_index", F.when(between, F.sqrt(variance / target)).otherwise(F.coalesce("near_iv", "far_iv")))
+
+
 def parsed_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     df = chain_once(spark, base_dir).withColumn("_c", S.option_contract(F.col("instrument_name")))
     return (

@@ -19,6 +19,7 @@ from marketlake.operators.dedupe import latest_by_key, merge_batches
 from marketlake.session import configure, new_dir
 from marketlake.sources import lake
 from marketlake.sources.lake import DatasetSpec
+from marketlake.sources.mixed_types import read_mixed_types
 from marketlake.sources.tables import SCHEMAS, read_table
 
 #: Hourly trade lake keyed per capture hour, as stored captures land in it.
@@ -172,3 +173,24 @@ def migrate_daily_to_hourly(
     after = lake.read_lake(spark, new_root, spec, schema).groupBy(*hours).agg(F.count("*").alias("rows_after"))
     hour = F.to_timestamp(F.concat_ws("-", *hours), "yyyy-MM-dd-HH")
     return moved.join(after, hours).select(hour.alias("hour"), "rows_from_day", "rows_after", "source_files")
+
+
+#: Perpetual books as the collector's own lake has them, one dataset for all symbols.
+COLLECTED_BOOKS = DatasetSpec(
+    "collected_perp_books",
+    time_col="event_time",
+    key=("symbol", "depth", "source", "event_time"),
+    order=("event_time", "symbol", "depth", "source"),
+)
+COLLECTED_COLUMNS = StructType([f for f in SCHEMAS["perp_books"].fields if f.name != "dataset_type"])
+
+
+def import_collector_lake(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Bring a lake of per-symbol files with types of their own into one typed, hourly partitioned dataset.
+
+    Every row of every file below ``folder`` is kept as it is, under the declared
+    types; the dataset at ``root`` is written anew.  Returns the imported rows.
+    """
+    rows = read_mixed_types(spark, folder, COLLECTED_COLUMNS)
+    lake.write_hourly_lake(rows, root, COLLECTED_BOOKS)
+    return lake.read_lake(spark, root, COLLECTED_BOOKS, COLLECTED_COLUMNS).select(*COLLECTED_COLUMNS.fieldNames())

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import symbols as S
 from marketlake.operators.dedupe import latest_by_key
+from marketlake.plans.maintenance import TRADE_HOURS
 from marketlake.session import configure
-from marketlake.sources.tables import read_table
+from marketlake.sources import lake
+from marketlake.sources.tables import SCHEMAS, read_table
 
 TRADE_KEY = ["instrument_name", "trade_id"]
 
@@ -337,38 +339,27 @@ def trades_with_index_asof(spark: SparkSession, base_dir: str, tolerance_minutes
     )
 
 
-def scan_trades(
+def scan_trade_lake(
     spark: SparkSession,
-    base_dir: str,
+    root: str,
     start=None,
     end=None,
     currencies: Sequence[str] | None = None,
     scope: str = "global",
 ) -> DataFrame:
-    """Trade rows in ``[start, end)`` of snapshot_time, optionally per hour or global.
+    """Trades of the hourly lake at ``root`` with snapshot_time in ``[start, end)``.
 
-    Range and currency filters are applied before de-duplication and are
-    pushed into the Parquet scan (row groups outside the range are skipped).
-    ``scope='hour'`` keeps one row per trade and capture hour, as the hourly
-    lake stores it; ``'global'`` one row per trade.
+    Only the range's hour folders are listed and read.  Range and currencies are
+    applied before de-duplication: ``scope='hour'`` keeps one row per trade and
+    capture hour, ``'global'`` one row per trade, the latest ingested.
     """
-    df = tape(spark, base_dir)
-    t = F.col("snapshot_time")
-    if start is not None:
-        df = df.where(t >= F.lit(start).cast("timestamp"))
-    if end is not None:
-        df = df.where(t < F.lit(end).cast("timestamp"))
+    df = lake.scan_lake(spark, root, TRADE_HOURS, SCHEMAS["trade_tape"], start, end)
     if currencies:
         df = df.where(F.col("requested_currency").isin(*currencies))
-    key = [*TRADE_KEY] + ([F.date_trunc("hour", t).alias("_hour")] if scope == "hour" else [])
+    key = [*TRADE_KEY] + ([F.date_trunc("hour", "snapshot_time").alias("_hour")] if scope == "hour" else [])
     cols = ["requested_currency", "exchange_timestamp", "snapshot_time", "ingested_at", "price", "amount", "direction", "mark_price"]
     # Latest arrival wins; the remaining columns only settle copies that tie
     # on both times but differ, so the same input always gives the same row.
     ranking = F.struct("ingested_at", "snapshot_time", *[c for c in cols if c not in ("ingested_at", "snapshot_time")])
     out = df.groupBy(*key).agg(F.max_by(F.struct(*cols), ranking).alias("_w"))
     return out.select(*TRADE_KEY, *[F.col(f"_w.{c}").alias(c) for c in cols])
-
-
-def scan_lake(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole trade tape with cross-hour repeats removed (global scope)."""
-    return scan_trades(spark, base_dir, scope="global")
