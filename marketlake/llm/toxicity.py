@@ -8,6 +8,7 @@ until no other can hold a nearer neighbour; the neighbours found are exact.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -19,98 +20,166 @@ from marketlake.llm.storage import join_ids, table
 
 #: Labelled examples of each class in the index, about.
 EXAMPLES = 1_500
-#: Terms of the index, at most.
-TERMS = 2_000
 NEIGHBOURS = 15
 BLOCK = 64
+#: A term in more than one of so many examples is stored as a full row of weights, not as a list.
+FREQUENT = 16
+#: Words whose terms a worker remembers.
+REMEMBERED = 500_000
+#: Blocks scored first, to learn how near a neighbour has to be.
+FIRST_BLOCKS = 6
 #: Words are also indexed by their beginning, so that other endings are recognized.
 STEMS = (4, 5)
-#: A term marks a class if it is so much more frequent there, beyond chance.
-RATIO, CHI_SQUARE = 4.0, 30.0
+#: Chi-square from which a term's uneven spread over the classes is hardly chance.
+CHANCE = 30.0
 #: Weight of the base rate among the votes.
 PRIOR_VOTES = 0.5
 
-_PUNCTUATION = {ord(c): " " for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\n\t\r"}
+#: Words are what lies between white space and ASCII punctuation.
+_WORD = re.compile(r"[^\s!-/:-@\[-`{-~]+")
 
 
-def term_counts(text: str | None, known=None) -> Counter:
-    """Words of a text in lower case, and their beginnings marked by a star; only ``known`` terms if given."""
-    words = Counter((text or "").lower().translate(_PUNCTUATION).split())
-    terms = words.copy() if known is None else Counter({w: words[w] for w in words.keys() & known})
-    for word, n in words.items():
-        for stem in STEMS:
-            if len(word) > stem and (known is None or word[:stem] + "*" in known):
-                terms[word[:stem] + "*"] += n
-    return terms
+def words(text: str | None) -> dict[str, int]:
+    """Words of a text in lower case and how often they occur."""
+    return Counter(_WORD.findall((text or "").lower()))
+
+
+def terms_of(word: str) -> list[str]:
+    """What a word is indexed by: itself, and its beginnings marked by a star."""
+    return [word, *[word[:stem] + "*" for stem in STEMS if len(word) > stem]]
+
+
+def term_counts(text: str | None) -> dict[str, int]:
+    """Terms of a text and how often they occur."""
+    counts: dict[str, int] = {}
+    for word, n in words(text).items():
+        for term in terms_of(word):
+            counts[term] = counts.get(term, 0) + n
+    return counts
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
 class ExampleIndex:
-    """Block-max inverted index of labelled examples."""
+    """Block-max inverted index of labelled examples with all of their terms.
+
+    A term weighs by its frequency in the text, by its rarity and by how unevenly
+    it is spread over the classes; no term is left out.  For each term the index
+    lists the blocks that have it with its largest weight there, and for each
+    of those entries the examples.
+    """
 
     def __init__(self, texts: list[str], toxic: np.ndarray, base_rate: float):
-        bags = [term_counts(t) for t in texts]
-        toxic = toxic.astype(np.float64)
-        found = [Counter(), Counter()]
-        for bag, label in zip(bags, toxic):
-            found[int(label)].update(bag.keys())
-        n = np.array([(toxic == 0).sum(), (toxic == 1).sum()], dtype=np.float64)
-        total = n.sum()
-        marks = []
-        for term in found[0].keys() | found[1].keys():
-            a, b = found[0][term], found[1][term]
-            rates = (a + 0.5) / (n[0] + 1), (b + 0.5) / (n[1] + 1)
-            if max(rates) < RATIO * min(rates) or not n.all():
-                continue
-            gap = total * (a * (n[1] - b) - b * (n[0] - a)) ** 2 / (n[0] * n[1] * (a + b) * max(total - a - b, 1))
-            if gap >= CHI_SQUARE:
-                marks.append((-gap, term))
-        self.terms = {term: i for i, (_, term) in enumerate(sorted(marks)[:TERMS])}
-        self.names = list(self.terms)
-        seen = np.array([found[0][t] + found[1][t] for t in self.names], dtype=np.float64)
-        self.idf = np.log((1 + total) / (1 + seen)) + 1
-        weights = np.zeros((len(self.names), -(-len(bags) // BLOCK) * BLOCK), dtype=np.float64)
-        for column, bag in enumerate(bags):
-            rows, values = self.weigh(bag)
-            weights[rows, column] = values
-        self.postings = weights.astype(np.float32)
-        self.block_max = weights.reshape(len(self.names), -1, BLOCK).max(axis=2) + 1e-6
-        self.toxic = toxic
+        order = np.argsort(-toxic, kind="stable")  # like examples share blocks, which keeps their bounds tight
+        self.order, self.toxic = order, toxic[order].astype(np.float64)
+        self.terms: dict[str, int] = {}
+        term, example, count = [], [], []
+        for number, i in enumerate(order.tolist()):
+            bag = term_counts(texts[i])
+            term += [self.terms.setdefault(t, len(self.terms)) for t in bag]
+            example += [number] * len(bag)
+            count += bag.values()
+        term, example, count = (np.array(x, dtype=np.int64) for x in (term, example, count))
+        size, total = len(self.terms), len(texts)
+        seen = np.bincount(term, minlength=size)
+        with_label = np.bincount(term, self.toxic[example], minlength=size)
+        self.weight = (np.log((1 + total) / (1 + seen)) + 1) * self._spread(with_label, seen - with_label, self.toxic.sum(), total)
+        values = (1 + np.log(np.maximum(count, 1))) * self.weight[term]
+        lengths = np.sqrt(np.bincount(example, values**2, minlength=total))
+        values = values / np.maximum(lengths, 1e-12)[example]
+        self.blocks = -(-total // BLOCK)
+        frequent = np.flatnonzero(seen * FREQUENT > total)
+        self.full_row = np.full(size, -1)
+        self.full_row[frequent] = np.arange(len(frequent))
+        self.full = np.zeros((len(frequent), self.blocks, BLOCK), dtype=np.float32)
+        listed = self.full_row[term] < 0
+        self.full[self.full_row[term[~listed]], example[~listed] // BLOCK, example[~listed] % BLOCK] = values[~listed]
+        self.full_max = self.full.max(axis=2, initial=0)
+        term, example, values = term[listed], example[listed], values[listed]
+        place = np.lexsort((example, term))
+        term, self.example, self.value = term[place], example[place].astype(np.int32), values[place].astype(np.float32)
+        entry = term * (self.blocks + 1) + self.example // BLOCK
+        self.entry_start = np.flatnonzero(np.diff(entry, prepend=-1))
+        self.entry_size = np.diff(self.entry_start, append=len(entry))
+        self.entry_block = self.example[self.entry_start] // BLOCK
+        self.entry_max = np.maximum.reduceat(self.value, self.entry_start) if len(entry) else self.value
+        owner = term[self.entry_start]
+        self.term_start = np.searchsorted(owner, np.arange(size))
+        self.term_size = np.bincount(owner, minlength=size)
+        self.met: dict[str, list[int]] = {}
         self.base_rate = base_rate
-        share = toxic.mean() if len(toxic) else 0.5
+        share = self.toxic.mean() if total else 0.5
         # examples stand for as many documents as were labelled, whatever their share in the index
-        self.stands_for = np.where(toxic == 1, base_rate / max(share, 1e-9), (1 - base_rate) / max(1 - share, 1e-9))
-
-    def weigh(self, bag: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Indexed terms of a text and their TF-IDF weights, of length one."""
-        common = [t for t in bag if t in self.terms]
-        rows = np.array([self.terms[t] for t in common], dtype=np.int64)
-        values = (1 + np.log(np.array([bag[t] for t in common], dtype=np.float64))) * self.idf[rows]
+        self.stands_for = np.where(self.toxic == 1, base_rate / max(share, 1e-9), (1 - base_rate) / max(1 - share, 1e-9))
+
+    @staticmethod
+    def _spread(a: np.ndarray, b: np.ndarray, toxic: float, total: int) -> np.ndarray:
+        """Weight of a term in ``a`` toxic and ``b`` other examples: chi-square, damped where chance explains it.
+
+        With a single class no term can tell them apart and all weigh the same.
+        """
+        other = total - toxic
+        if not toxic or not other:
+            return np.ones(len(a))
+        chi = total * (a * (other - b) - b * (toxic - a)) ** 2 / (toxic * other * (a + b) * np.maximum(total - a - b, 1))
+        return (chi + 1e-3) ** 2 / (chi + CHANCE)
+
+    def _rows(self, word: str) -> list[int]:
+        """Numbers of the indexed terms of a word."""
+        if word not in self.met:
+            if len(self.met) >= REMEMBERED:
+                self.met.clear()
+            self.met[word] = [self.terms[t] for t in terms_of(word) if t in self.terms]
+        return self.met[word]
+
+    def weigh(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Indexed terms of a text and their weights, of length one."""
+        counts: dict[int, int] = {}
+        for word, n in words(text).items():
+            for row in self._rows(word):
+                counts[row] = counts.get(row, 0) + n
+        rows = np.fromiter(counts.keys(), dtype=np.int64, count=len(counts))
+        values = (1 + np.log(np.fromiter(counts.values(), dtype=np.float64, count=len(counts)))) * self.weight[rows]
         return rows, values / max(np.linalg.norm(values), 1e-12)
 
     def nearest(self, rows: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest cosine (ties: first in the index), without those at zero."""
-        if not len(rows):
-            return np.zeros(0, dtype=np.int64), np.zeros(0)
-        bounds = values @ self.block_max[rows]
-        ids, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 1e-5 * len(rows) or len(ids) == k and bounds[block] < scores[-1]:
-                break
-            cosine = values @ self.postings[rows, block * BLOCK : (block + 1) * BLOCK]
-            near = np.flatnonzero(cosine > 0)
-            ids, scores = np.append(ids, near + block * BLOCK), np.append(scores, cosine[near])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-        return ids, scores
-
-    def score(self, text: str | None) -> tuple[float, list[int], list[float], list[str]]:
-        """Probability of label 1, the examples that voted, their cosines and the terms found."""
-        rows, values = self.weigh(term_counts(text, self.terms.keys()))
-        ids, cosines = self.nearest(rows, values, NEIGHBOURS)
+        full = self.full_row[rows]
+        whole, of_whole = full[full >= 0], values[full >= 0].astype(np.float32)
+        rows, values = rows[full < 0], values[full < 0]
+        entries = _ranges(self.term_start[rows], self.term_size[rows])
+        weights = np.repeat(values, self.term_size[rows])
+        blocks = self.entry_block[entries]
+        bounds = of_whole @ self.full_max[whole] + np.bincount(blocks, weights * self.entry_max[entries], minlength=self.blocks)
+        cosines = np.zeros((self.blocks, BLOCK))
+        left = bounds > 0
+        chosen = np.zeros(self.blocks, dtype=bool)
+        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        while chosen.any():
+            left &= ~chosen
+            at = np.flatnonzero(chosen)
+            hit = chosen[blocks]
+            sizes = self.entry_size[entries[hit]]
+            postings = _ranges(self.entry_start[entries[hit]], sizes)
+            listed = np.bincount(self.example[postings], np.repeat(weights[hit], sizes) * self.value[postings], minlength=cosines.size)
+            cosines[at] = listed.reshape(cosines.shape)[at] + np.tensordot(of_whole, self.full[whole[:, None], at], 1)
+            least = np.partition(cosines, -k, axis=None)[-k] if cosines.size > k else 0.0
+            chosen = left & (bounds * (1 + 1e-5) >= least)
+        best = np.argsort(-cosines, axis=None, kind="stable")[:k]
+        best = best[cosines.ravel()[best] > 0]
+        return best, cosines.ravel()[best]
+
+    def score(self, text: str | None) -> tuple[float, list[int], list[float]]:
+        """Probability of label 1, the examples that voted and their cosines."""
+        ids, cosines = self.nearest(*self.weigh(text), NEIGHBOURS)
         votes = self.stands_for[ids] * cosines / (1.05 - np.minimum(cosines, 1))
         prior = PRIOR_VOTES * self.base_rate
         score = (float(votes @ self.toxic[ids]) + prior) / (float(votes.sum()) + PRIOR_VOTES)
-        return score, ids.tolist(), cosines.tolist(), [self.names[r] for r in rows]
+        return score, self.order[ids].tolist(), cosines.tolist()
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple[ExampleIndex, list[int]]:
@@ -138,10 +207,11 @@ def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 def score_toxicity(docs: DataFrame, index: ExampleIndex, example_ids: list[int]) -> DataFrame:
     """Score every document's whole text.
 
-    Returns ``doc_id``, ``score``, ``predicted`` (1 from a score of 0.5),
-    ``evidence`` (nearest examples with cosine) and ``terms`` (what was found).
-    A null, empty or unremarkable text gets the base rate.  Other columns are
-    ignored.
+    Returns ``doc_id``, ``score``, ``predicted`` (1 from a score of 0.5)
+    and ``evidence`` (nearest examples with cosine).  A null or empty text, or
+    one without a term of any example, gets the base rate; so do all texts if
+    nothing is labelled (then 0), and with a single class that class is the only
+    answer.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((index, example_ids))
 
@@ -155,12 +225,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, example_ids: list[int])
                     "score": [f[0] for f in found],
                     "predicted": [int(f[0] >= 0.5) for f in found],
                     "evidence": [[{"doc_id": names[i], "cosine": c} for i, c in zip(f[1], f[2])] for f in found],
-                    "terms": [f[3] for f in found],
                 }
             )
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(
-        run, "doc_id bigint, score double, predicted int, evidence array<struct<doc_id: bigint, cosine: double>>, terms array<string>"
+        run, "doc_id bigint, score double, predicted int, evidence array<struct<doc_id: bigint, cosine: double>>"
     )
 
 
@@ -170,4 +239,4 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     index, ids = learn_examples(docs, labels.where(~held_out))
     scored = score_toxicity(docs, index, ids)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence", "terms")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")

@@ -241,15 +241,49 @@ def test_more_languages_than_a_mask_holds(spark):
 
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(7)
-    rows = [(i, sentence(rng, 40) + (" vileword" if i % 4 == 0 else "")) for i in range(400)]
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(1, None), (None, 1)], "doc_id bigint, toxic int")
-    docs = documents(spark, rows + [(999, None)])
+    # made-up insults, most of them in a few texts only
+    insults = [f"vile{a}{b}" for a in "abcdef" for b in "ghijklmnop"]
+    rows = [(i, sentence(rng, 40) + (f" {insults[i // 4 % 60]} {insults[i // 4 % 7]}" if i % 4 == 0 else "")) for i in range(1600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1200)] + [(1, None), (None, 1)], "doc_id bigint, toxic int")
+    docs = documents(spark, rows + [(9999, None), (1599, rows[1599][1]), (9998, sentence(rng, 60_000))])
     index, ids = toxicity.learn_examples(docs, labels)
-    got = {r.doc_id: r for r in toxicity.score_toxicity(docs, index, ids).collect()}
-    assert all(got[i].predicted == int(i % 4 == 0) for i in range(300, 400)) and got[999].predicted == 0
-    query = index.weigh(toxicity.term_counts(rows[0][1], index.terms.keys()))
-    dense = query[1] @ index.postings[query[0]]
-    assert np.allclose(index.nearest(*query, 10)[1], np.sort(dense)[::-1][:10])
+    scored = toxicity.score_toxicity(docs, index, ids).collect()
+    got = {r.doc_id: r for r in scored}
+    assert len(scored) == 1603 and all(got[i].predicted == int(i % 4 == 0) for i in range(1200, 1600))
+    assert got[9999].predicted == 0 and got[9999].score == pytest.approx(index.base_rate)
+
+
+def test_toxic_neighbours_equal_those_by_plain_cosines():
+    rng = random.Random(17)
+    texts = [sentence(rng, rng.randrange(1, 60), 300) + (" scoundrel" if i % 5 == 0 else "") for i in range(700)]  # made-up insult
+    toxic = np.array([int(i % 5 == 0) for i in range(700)])
+    index = toxicity.ExampleIndex(texts, toxic, 0.2)
+    bags = [toxicity.term_counts(t) for t in texts]
+    seen = [Counter(t for bag, label in zip(bags, toxic) for t in bag if label == c) for c in (0, 1)]
+
+    def weight(term):
+        a, b, n1, n0 = seen[1][term], seen[0][term], 140, 560
+        chi = 700 * (a * (n0 - b) - b * (n1 - a)) ** 2 / (n1 * n0 * (a + b) * (700 - a - b))
+        return (np.log(701 / (1 + a + b)) + 1) * (chi + 1e-3) ** 2 / (chi + toxicity.CHANCE)
+
+    weights = {t: weight(t) for t in seen[0] | seen[1]}
+    vectors = [{t: (1 + np.log(n)) * weights[t] for t, n in bag.items()} for bag in bags]
+    norms = [np.sqrt(sum(v * v for v in vector.values())) for vector in vectors]
+    for query in range(0, 700, 23):
+        cosines = [sum(v * other.get(t, 0) for t, v in vectors[query].items()) / norms[query] / norm for other, norm in zip(vectors, norms)]
+        found, near = index.nearest(*index.weigh(texts[query]), 12)
+        assert np.allclose(near, sorted(cosines)[::-1][:12], atol=1e-6)
+        assert np.allclose(near, [cosines[index.order[i]] for i in found], atol=1e-6)
+
+
+@pytest.mark.parametrize("given, expected", [([], 0), ([0], 0), ([1], 1)])
+def test_toxicity_with_a_class_missing(spark, odd, given, expected):
+    _, docs, empty = odd
+    labels = spark.createDataFrame([(i, c) for c in given for i in (4, 6, 7)], "doc_id bigint, toxic int")
+    model = toxicity.learn_examples(docs, labels)
+    rows = toxicity.score_toxicity(docs, *model).collect()
+    assert len(rows) == docs.count() and {r.predicted for r in rows} == {expected}
+    assert toxicity.score_toxicity(empty, *toxicity.learn_examples(empty, labels)).count() == 0
 
 
 def test_quality_separates_noise_from_trusted_text(spark):
