@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _joined(df: DataFrame, part: Sequence[str], start: str, end: str) -> DataFrame:
+def merge_touching(df: DataFrame, part: Sequence[str], start: str, end: str) -> DataFrame:
     """Merge overlapping and touching intervals within each partition."""
     order = Window.partitionBy(*part).orderBy(start, end)
     reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -24,8 +24,8 @@ def merge_intervals(df: DataFrame, key: Sequence[str], start: str, end: str) ->
     history is spread over many tasks; what is left of each day is then merged
     across days.
     """
-    by_day = _joined(df.withColumn("_day", F.date_trunc("day", F.col(start))), [*key, "_day"], start, end)
-    return _joined(by_day.drop("_day"), key, start, end)
+    by_day = merge_touching(df.withColumn("_day", F.date_trunc("day", F.col(start))), [*key, "_day"], start, end)
+    return merge_touching(by_day.drop("_day"), key, start, end)
 
 
 def uncovered(spans: DataFrame, covered: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
