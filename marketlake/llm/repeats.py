@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.storage import saved, table
 from marketlake.llm.suffix_array import suffix_array
+from marketlake.operators.intervals import merge_touching
 
 LENGTH = 200
 GRAM = 64
@@ -26,7 +27,6 @@ GRAM = 64
 SORTED_PIECES = 5_000
 #: Array entries sent to every executor at most; more are joined by a shuffle.
 BROADCAST_ENTRIES = 1_000_000
-SPANS = "doc bigint, spans array<struct<start: bigint, end: bigint>>"
 #: Windows hashed at once; longer texts are taken in slabs.
 SLAB = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -223,22 +223,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         )
     )
 
-    def merge(batches):
-        for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "spans": [_merged(s) for s in batch["spans"]]})
-
-    lists = removed.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return lists.mapInPandas(merge, SPANS)
-
-
-def _merged(spans) -> list[dict[str, int]]:
-    out: list[dict[str, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if out and start <= out[-1]["end"]:
-            out[-1]["end"] = max(out[-1]["end"], end)
-        else:
-            out.append({"start": start, "end": end})
-    return out
+    spans = merge_touching(removed, ["doc"], "start", "end")
+    return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def kept_bytes(text: str | None, spans) -> bytes:
