@@ -28,7 +28,8 @@ QUANTILE = 0.995
 TOLERANCE = 1.05
 #: Trusted texts of a language that weigh as much as what is usual in all languages.
 ENOUGH = 30
-SHARDS = 64
+#: Shards of the table of counts: so many, or more if one would hold over so many n-grams.
+SHARDS, SHARD_GRAMS = 64, 200_000
 #: Characters of a chunk, about, and of a piece that is cut into n-grams at once.
 CHUNK, PIECE = 24_000_000, 1_000_000
 
@@ -93,21 +94,41 @@ def distinct_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     return keys, front[first], back[first], np.bincount(at, n, minlength=len(keys)).astype(np.int64)
 
 
-def _shard(front: np.ndarray, back: np.ndarray) -> np.ndarray:
-    return (_key(front & _LAST, back >> _BITS) % np.uint64(SHARDS)).astype(np.int64)
+def _shard(front: np.ndarray, back: np.ndarray, shards: int) -> np.ndarray:
+    return (_key(front & _LAST, back >> _BITS) % np.uint64(shards)).astype(np.int64)
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``shard``, ``front``, ``back``, ``fold`` and ``n`` of the n-grams of all texts; each task sums its own before the shuffle."""
+    """``front``, ``back``, ``fold`` and ``n`` of the n-grams of all texts.
+
+    Each task sums its own before the shuffle; the folds' counts of an n-gram travel in one row.
+    """
+    folds = [f"n{fold}" for fold in range(FOLDS)]
 
     def run(batches):
         for batch in batches:
-            for fold, rows in batch.groupby("fold"):
-                _, front, back, n = distinct_grams(rows["text"].tolist())
-                yield pd.DataFrame({"shard": _shard(front, back), "front": front.astype(np.int64), "back": back.astype(np.int64), "fold": fold, "n": n})
+            found = [distinct_grams(batch.loc[batch["fold"] == fold, "text"].tolist()) for fold in range(FOLDS)]
+            keys, front, back, n = (np.concatenate(x) for x in zip(*found))
+            keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+            counts = np.zeros((FOLDS, len(keys)), dtype=np.int64)
+            counts[np.repeat(np.arange(FOLDS), [len(f[0]) for f in found]), at] = n
+            yield pd.DataFrame({"front": front[first].astype(np.int64), "back": back[first].astype(np.int64), **dict(zip(folds, counts))})
+
+    columns = ", ".join(f"{c} bigint" for c in ("front", "back", *folds))
+    summed = texts.select("fold", "text").mapInPandas(run, columns).groupBy("front", "back").agg(*[F.sum(c).alias(c) for c in folds])
+    each = F.array(*[F.struct(F.lit(fold).alias("fold"), F.col(c).alias("n")) for fold, c in enumerate(folds)])
+    return summed.select("front", "back", F.inline(each)).where("n > 0")
+
+
+def deal(counts: DataFrame) -> tuple[DataFrame, int]:
+    """Add each n-gram's ``shard``; returns the number of shards too, which grows with the table."""
+    shards = max(SHARDS, -(-counts.count() // SHARD_GRAMS))
+
+    @F.pandas_udf("int")
+    def shard(front: pd.Series, back: pd.Series) -> pd.Series:
+        return pd.Series(_shard(front.to_numpy().astype(np.uint64), back.to_numpy().astype(np.uint64), shards))
 
-    found = texts.select("fold", "text").mapInPandas(run, "shard int, front bigint, back bigint, fold int, n bigint")
-    return found.groupBy("shard", "front", "back", "fold").agg(F.sum("n").alias("n"))
+    return counts.withColumn("shard", shard("front", "back")), shards
 
 
 def _taught(rows: pd.DataFrame, model: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,6 +228,7 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``docs`` also has ``fold``: the one a trusted text belongs to, or ``FOLDS``.
     """
+    counts, shards = deal(counts)
     bases = docs.sparkSession.sparkContext.broadcast(learn_bases(counts))
     sizes = {r["fold"]: r["size"] or 0 for r in docs.groupBy("fold").agg(F.sum(F.length("text")).alias("size")).collect()}
     # chunks of one fold each; some more than the size asks for, to occupy all cores
@@ -217,7 +239,7 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         _, front, back, _ = distinct_grams(rows["text"].tolist())
-        shard = _shard(front, back)
+        shard = _shard(front, back, shards)
         out = [(s, rows["chunk"].iat[0], rows["fold"].iat[0], _pack(front[shard == s], back[shard == s])) for s in np.unique(shard)]
         return pd.DataFrame(out, columns=["shard", "chunk", "fold", "grams"])
 
@@ -240,7 +262,7 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     def judge(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         texts = rows["text"].tolist()
         keys, front, back, _ = distinct_grams(texts)
-        shard, surprise = _shard(front, back), np.zeros(len(keys))
+        shard, surprise = _shard(front, back, shards), np.zeros(len(keys))
         for own in answers.itertuples():
             surprise[shard == own.shard] = np.frombuffer(own.surprise, dtype=np.float32)
         index, sums = pd.Index(keys), np.zeros(len(texts))
