@@ -115,7 +115,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
             yield pd.DataFrame({"front": front[first].astype(np.int64), "back": back[first].astype(np.int64), **dict(zip(folds, counts))})
 
     columns = ", ".join(f"{c} bigint" for c in ("front", "back", *folds))
-    summed = texts.select("fold", "text").mapInPandas(run, columns).groupBy("front", "back").agg(*[F.sum(c).alias(c) for c in folds])
+    summed = saved(texts.select("fold", "text").mapInPandas(run, columns).groupBy("front", "back").agg(*[F.sum(c).alias(c) for c in folds]))
     each = F.array(*[F.struct(F.lit(fold).alias("fold"), F.col(c).alias("n")) for fold, c in enumerate(folds)])
     return summed.select("front", "back", F.inline(each)).where("n > 0")
 
@@ -297,7 +297,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE
         labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct()
         .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int"))
     )
-    counts = saved(count_grams(join_ids(docs, trusted_ids, "inner")))
+    counts = count_grams(join_ids(docs, trusted_ids, "inner"))
     if not counts.take(1):
         return docs.select("doc_id", "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), F.coalesce(F.length("text") > 0, F.lit(False)).alias("accepted"))
     folded = join_ids(docs, trusted_ids, "left").withColumn("fold", F.coalesce("fold", F.lit(FOLDS)))
