@@ -218,7 +218,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, example_ids: list[int])
     def run(batches):
         for batch in batches:
             index, names = shared.value
-            found = [index.score(t) for t in batch["text"]]
+            scores = {t: index.score(t) for t in batch["text"].unique()}  # copies of a text are scored once
+            found = [scores[t] for t in batch["text"]]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
