@@ -73,8 +73,9 @@ def test_quarantine_accounting_law(spark, sf_small):
 
 
 def test_ingest_rerun_changes_nothing(spark, sf_tiny):
-    first = sorted(map(tuple, ingest.ingest_trades(spark, sf_tiny).collect()))
-    second = sorted(map(tuple, ingest.ingest_trades(spark, sf_tiny).collect()))
-    assert first == second and len(first) > 0
-    keys = ingest.ingest_trades(spark, sf_tiny).select("instrument_name", "trade_id", "snapshot_time")
+    root = tempfile.mkdtemp()
+    first = sorted(map(tuple, ingest.ingest_trades(spark, sf_tiny, root).collect()))
+    again = ingest.ingest_trades(spark, sf_tiny, root)
+    assert first == sorted(map(tuple, again.collect())) and len(first) > 0
+    keys = again.select("instrument_name", "trade_id", "snapshot_time")
     assert keys.count() == keys.distinct().count()
