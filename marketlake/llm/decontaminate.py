@@ -11,6 +11,8 @@ verified by exact shingle containment.  Everything is built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,17 +22,30 @@ WORDS = 5
 CONTAINMENT = 0.8
 
 
+#: Scripts written without spaces between words; each of their letters counts as a word.
+UNSPACED = "".join(f"\\\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def _words(text: str) -> Column:
     """Lower-case words of letters and digits."""
-    return F.expr(f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+'), w -> w <> '')")
+    return F.expr(f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+|(?<=[{UNSPACED}])|(?=[{UNSPACED}])'), w -> w <> '')")
+
 
+def _shingles(rows: DataFrame, keep: list[str], words: int, shorter: Sequence[int] = ()) -> DataFrame:
+    """One row per word shingle (a 64-bit hash); a shorter text is one shingle, an empty one none.
 
-def _shingles(rows: DataFrame, keep: list[str], words: int) -> DataFrame:
-    """One row per word shingle (a 64-bit hash); a shorter text is one shingle, an empty one none."""
+    ``shorter`` names further lengths to cut shingles of.
+    """
     cut = rows.select(*keep, _words("text").alias("words")).where("size(words) > 0")
-    placed = cut.select(*keep, "words", F.explode(F.expr(f"sequence(0, greatest(size(words) - {words}, 0))")).alias("at"))
-    parts = [F.expr(f"get(words, at + {i})") for i in range(words)]
-    return placed.select(*keep, F.xxhash64(*parts).alias("shingle"))
+
+    def of_length(texts: DataFrame, length: int) -> DataFrame:
+        placed = texts.select(*keep, "words", F.explode(F.expr(f"sequence(0, greatest(size(words) - {length}, 0))")).alias("at"))
+        return placed.select(*keep, F.xxhash64(*[F.expr(f"get(words, at + {i})") for i in range(length)]).alias("shingle"))
+
+    found = of_length(cut, words)
+    for length in shorter:
+        found = found.unionAll(of_length(cut.where(F.size("words") > length), length))
+    return found
 
 
 def _bounded(rows: DataFrame) -> DataFrame:
@@ -44,12 +59,16 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, conta
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
     ``shared`` and ``item_shingles`` (distinct shingles) and ``containment``.
+    An item of fewer than ``words`` words is found wherever they stand together.
     Null or empty texts and rows without an id match nothing.  Rows that repeat
     an id count as one text of all their shingles.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
     items = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("item_id is not null")
     listed = _shingles(items, ["item_id"], words).distinct()
+    # an item of fewer words is one shingle of its own length, so documents are cut into such shingles too
+    lengths = items.select(F.size(_words("text")).alias("n")).where(f"n between 1 and {words - 1}").distinct().collect()
+    shorter = sorted(row["n"] for row in lengths)
     sizes = listed.groupBy("item_id").agg(F.count("*").alias("item_shingles"))
     listed = saved(listed.join(sizes, "item_id"))
     # the sketch of a size partition: the fewest minima that a match cannot miss
@@ -59,10 +78,10 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, conta
         .where(F.col("minimum") <= F.floor((1 - containment) * F.col("item_shingles") + 1e-9) + 1)
         .select("shingle", "item_id")
     )
-    candidates = saved(_shingles(docs, ["doc_id"], words).join(_bounded(sketch), "shingle").select("doc_id", "item_id").distinct())
+    candidates = saved(_shingles(docs, ["doc_id"], words, shorter).join(_bounded(sketch), "shingle").select("doc_id", "item_id").distinct())
     suspects = join_ids(docs, candidates.select("doc_id").distinct(), "left_semi")
     shared = (
-        _shingles(suspects, ["doc_id"], words)
+        _shingles(suspects, ["doc_id"], words, shorter)
         .join(_bounded(listed), "shingle")
         .groupBy("doc_id", "item_id", "item_shingles")
         .agg(F.count_distinct("shingle").alias("shared"))

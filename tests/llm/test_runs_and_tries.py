@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
+from marketlake.llm.decontaminate import contained_items
 from marketlake.llm.periodic import find_periodic_runs, run_digests
 from marketlake.llm.prefix_trie import build_trie, running_sums, with_end_digests
 from marketlake.llm.url_rules import judge_urls, match_rules, mine_rules, url_tokens, with_host_and_path
@@ -166,3 +168,25 @@ def test_mined_rules_equal_brute_force(spark):
         assert (s in best) == bool(fitting)
         if fitting:
             assert best[s].confidence == max(r.confidence for r in fitting)
+
+
+def test_test_items_of_any_length_and_script_equal_brute_force(spark):
+    rng = random.Random(9)
+    spaced = [f"w{i}" for i in range(12)]
+    unspaced = "光合作用是什么"
+    text = lambda n: " ".join("".join(rng.choice(unspaced) for _ in range(rng.randrange(1, 9))) if rng.random() < 0.3 else rng.choice(spaced) for _ in range(n))
+    docs = {i: text(rng.randrange(60)) for i in range(150)}
+    items = {i: text(rng.randrange(5)) for i in range(40)} | {40: "", 41: None, 42: "光合作用是什么?", 43: "W1, w2 w3"}
+    docs |= {150: "x y 光合作用是什么 z", 151: "a w1 W2; w3 b", 152: None, 153: docs[3]}
+    cut = lambda t: re.findall(f"[{unspaced}]|w\\d+|[a-z]", (t or "").lower())
+    expected = {}
+    for item, words in ((i, cut(t)) for i, t in items.items()):
+        length = min(5, len(words))
+        wanted = {tuple(words[k : k + length]) for k in range(len(words) - length + 1)} if words else set()
+        for doc, own in ((d, cut(t)) for d, t in docs.items()):
+            shared = len(wanted & {tuple(own[k : k + length]) for k in range(len(own) - length + 1)})
+            if wanted and shared >= 0.8 * len(wanted):
+                expected[doc, item] = (shared, len(wanted))
+    table = lambda rows, key: spark.createDataFrame(list(rows.items()), f"{key} bigint, text string")
+    got = {(r.doc_id, r.item_id): (r.shared, r.item_shingles) for r in contained_items(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert got == expected and (150, 42) in got and (151, 43) in got
