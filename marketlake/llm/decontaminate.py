@@ -22,13 +22,14 @@ WORDS = 5
 CONTAINMENT = 0.8
 
 
-#: Scripts written without spaces between words; each of their letters counts as a word.
-UNSPACED = "".join(f"\\\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: Letters of scripts written without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.  Each counts as a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
 
 
 def _words(text: str) -> Column:
     """Lower-case words of letters and digits."""
-    return F.expr(f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+|(?<=[{UNSPACED}])|(?=[{UNSPACED}])'), w -> w <> '')")
+    parted = F.regexp_replace(F.lower(text), f"([{UNSPACED}])", " $1 ")
+    return F.filter(F.split(parted, r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
 def _shingles(rows: DataFrame, keep: list[str], words: int, shorter: Sequence[int] = ()) -> DataFrame:
