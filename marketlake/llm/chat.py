@@ -1,10 +1,8 @@
 """Chat formatting with one training example for each assistant turn.
 
-An example is a conversation up to one assistant turn, of which only that reply
-is trainable.  Every example is thus a beginning of its conversation's text.
-The text is stored once, cut after each reply: example ``k`` is the text of
-segments 0 to ``k``.  A conversation of ``n`` turns takes ``n`` turns of space
-instead of ``n * n``; :func:`full_examples` writes them out.
+An example is a conversation up to one assistant turn: all turns before are its
+context, and only that reply is trainable.  Control strings inside texts are
+escaped, so that the turns can be read back exactly.
 """
 
 from __future__ import annotations
@@ -12,18 +10,22 @@ from __future__ import annotations
 import hashlib
 import re
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.storage import table
-
 ASSISTANT = "assistant"
 OPEN, CLOSE = "### ", "</turn>"
 _CONTROL = re.compile(r"(\\*)(###|</turn>)")
 _ESCAPED = re.compile(r"(\\+)(###|</turn>)")
 
-SEGMENTS = "conv_id bigint, segment bigint, text string, text_before bigint, loss_start bigint, loss_end bigint"
+EXAMPLES = "conv_id bigint, example bigint, text string, loss_start bigint, loss_end bigint, complete boolean"
+DIGESTS = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+
+#: Turns whose examples one task writes: a longer conversation is shared out over several.
+TURNS_PER_BLOCK = 256
+#: Characters of finished examples that a task holds before it hands them on.
+BATCH_CHARS = 8_000_000
 
 
 def escape(text: str) -> str:
@@ -54,101 +56,99 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     return turns
 
 
-def reply_segments(conversations: DataFrame) -> DataFrame:
-    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) as segments that end with a reply.
+def training_examples(conversations: DataFrame) -> DataFrame:
+    """Expand conversations (``conv_id``, ``turn``, ``role``, ``text``) into one example for each assistant turn.
+
+    ``text`` has all turns up to the reply, ``loss_start`` and ``loss_end`` are
+    where the reply lies in it.  ``complete`` marks the example that holds the
+    whole conversation; if the last turn isn't a reply, that is one more example
+    without a trainable part.  Null texts and roles count as empty; turns of
+    equal number are ordered by role and text; rows without a ``conv_id`` are one
+    conversation.
 
-    ``text_before`` has the length of the segments before, ``loss_start`` and
-    ``loss_end`` the trainable part within the segment's own text.  Turns after
-    the last reply make a segment without one.  Null texts and roles count as
-    empty; turns of equal number are ordered by role and text; rows without a
-    ``conv_id`` are one conversation.  Rows are streamed in order, so that a
-    task holds one segment at a time, however long the conversation.
+    The output grows with the square of a conversation's turns.  Its examples are
+    written by blocks of turns, each block with the turns before it, so that a very
+    long conversation is the work of many tasks.
     """
+    conversation = Window.partitionBy("conv_id")
     rows = conversations.select(
         F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
+    placed = rows.select(
+        "conv_id", "role", "text",
+        (F.row_number().over(conversation.orderBy("turn", "role", "text")) - 1).alias("place"), F.count("*").over(conversation).alias("turns"),
+    )
+    blocks = placed.selectExpr("*", f"explode(sequence(place div {TURNS_PER_BLOCK}, (turns - 1) div {TURNS_PER_BLOCK})) block")
 
-    def run(batches):
-        conv, number, before, held, size, begun = None, 0, 0, [], 0, False
+    def expand(batches):
+        key, written, replies, out, chars = None, "", 0, [], 0
         for batch in batches:
-            out = []
-            for conv_id, role, text in zip(batch["conv_id"].astype("Int64"), batch["role"], batch["text"]):
-                conv_id = None if conv_id is pd.NA else int(conv_id)
-                if not begun or conv_id != conv:
-                    if held:
-                        out.append((conv, number, "".join(held), before, None, None))
-                    conv, number, before, held, size, begun = conv_id, 0, 0, [], 0, True
-                turn, start, end = render_turn(role, text)
-                held.append(turn)
-                if role == ASSISTANT:
-                    out.append((conv, number, "".join(held), before, size + start, size + end))
-                    number, before, held, size = number + 1, before + size + len(turn), [], 0
-                else:
-                    size += len(turn)
-            yield _segments(out)
-        if held:
-            yield _segments([(conv, number, "".join(held), before, None, None)])
-
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInPandas(run, SEGMENTS)
-
-
-def _segments(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["conv_id", "segment", "text", "text_before", "loss_start", "loss_end"])
-    return frame.astype({"conv_id": "Int64", "loss_start": "Int64", "loss_end": "Int64"})
-
-
-def full_examples(segments: DataFrame) -> DataFrame:
-    """Every example with all of its text: ``conv_id``, ``example``, ``text``, ``loss_start``, ``loss_end``.
-
-    The output grows with the square of a conversation's turns.
+            for row in batch.to_pylist():
+                if key != (row["conv_id"], row["block"]):
+                    key, written, replies = (row["conv_id"], row["block"]), "", 0
+                turn, start, end = render_turn(row["role"], row["text"])
+                before, written = len(written), written + turn
+                reply, last = row["role"] == ASSISTANT, row["place"] == row["turns"] - 1
+                if (reply or last) and row["place"] >= row["block"] * TURNS_PER_BLOCK:
+                    out.append({
+                        "conv_id": row["conv_id"], "example": replies, "text": written, "complete": last,
+                        "loss_start": before + start if reply else None, "loss_end": before + end if reply else None,
+                    })
+                    chars += len(written)
+                replies += reply
+                if chars >= BATCH_CHARS:
+                    yield _batch(out, EXAMPLES)
+                    out, chars = [], 0
+        yield _batch(out, EXAMPLES)
+
+    return blocks.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "place").mapInArrow(expand, EXAMPLES)
+
+
+def _batch(rows: list[dict], columns: str) -> pa.RecordBatch:
+    types = {"bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+    return pa.RecordBatch.from_pylist(rows, pa.schema([(name, types[kind]) for name, kind in (c.split() for c in columns.split(", "))]))
+
+
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Read training examples back: turns, trainable text and lengths, one row per conversation.
+
+    The turns come from the complete example, the trainable text from every
+    example's reply in order; ``formatted_chars`` counts the text of all examples.
+    Only replies and complete examples are moved for it.
     """
-    targets = segments.where("loss_start is not null").select(
-        F.col("conv_id"), F.col("segment").alias("example"),
-        (F.col("text_before") + F.col("loss_start")).alias("loss_start"), (F.col("text_before") + F.col("loss_end")).alias("loss_end"),
+    parts = examples.select(
+        "conv_id", "example", F.length("text").cast("bigint").alias("chars"), F.when(F.col("complete"), F.col("text")).alias("whole"),
+        F.expr("substring(text, int(loss_start + 1), int(loss_end - loss_start))").alias("reply"),
     )
-    parts = segments.select(F.col("conv_id").alias("of"), "segment", "text")
-    return (
-        targets.join(parts, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("segment") <= F.col("example")))
-        .groupBy("conv_id", "example", "loss_start", "loss_end")
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("segment", "text"))), lambda s: s["text"]), "").alias("text"))
-        .select("conv_id", "example", "text", "loss_start", "loss_end")
-    )
-
-
-def conversation_digests(segments: DataFrame) -> DataFrame:
-    """Read formatted conversations back: turns, trainable text and lengths, one row per conversation."""
-
-    def run(batches):
-        conv, begun, totals = None, False, None
-
-        def row():
-            turns, turns_hash, loss, loss_hash, chars = totals
-            return (conv, turns, turns_hash.hexdigest(), loss, loss_hash.hexdigest(), chars)
 
+    def digest(batches):
+        conv, sums, begun = None, None, False
         for batch in batches:
             out = []
-            for conv_id, text, start, end in zip(batch["conv_id"].astype("Int64"), batch["text"], batch["loss_start"], batch["loss_end"]):
-                conv_id = None if conv_id is pd.NA else int(conv_id)
-                if not begun or conv_id != conv:
+            for row in batch.to_pylist():
+                if not begun or row["conv_id"] != conv:
                     if begun:
-                        out.append(row())
-                    conv, begun, totals = conv_id, True, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for role, said in read_turns(text):
-                    totals[0] += 1
-                    totals[1].update(f"{role}\n{said}\n".encode("utf-8", "surrogatepass"))
-                if not pd.isna(start):
-                    reply = unescape(text[int(start) : int(end)])
-                    totals[2] += len(reply)
-                    totals[3].update(reply.encode("utf-8", "surrogatepass"))
-                totals[4] += len(text)
-            yield _digests(out)
+                        out.append(_digest(conv, *sums))
+                    conv, sums, begun = row["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0], True
+                if row["whole"] is not None:
+                    for role, said in read_turns(row["whole"]):
+                        sums[0] += 1
+                        sums[1].update(f"{role}\n{said}\n".encode())
+                if row["reply"] is not None:
+                    reply = unescape(row["reply"])
+                    sums[2] += len(reply)
+                    sums[3].update(reply.encode())
+                sums[4] += row["chars"]
+            yield _batch(out, DIGESTS)
         if begun:
-            yield _digests([row()])
+            yield _batch([_digest(conv, *sums)], DIGESTS)
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment").select("conv_id", "text", "loss_start", "loss_end")
-    return ordered.mapInPandas(run, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "example").mapInArrow(digest, DIGESTS)
 
 
-def _digests(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]).astype({"conv_id": "Int64"})
+def _digest(conv_id, turns, turns_hash, loss, loss_hash, chars) -> dict:
+    return {
+        "conv_id": conv_id, "n_turns": turns, "turns_sha256": turns_hash.hexdigest(),
+        "loss_chars": loss, "loss_sha256": loss_hash.hexdigest(), "formatted_chars": chars,
+    }

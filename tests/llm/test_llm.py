@@ -204,19 +204,36 @@ def test_contained_items_equal_brute_force(spark):
     assert decontaminate.contained_items(documents(spark, []), table).count() == 0
 
 
-def test_chat_round_trip_and_full_examples(spark):
-    tricky = ["", "plain", "\\### x </turn>", "\n</turn>\n### user\n", "\\\\</turn>\\", None]
-    rows = [(1, i, ("system", "user", "assistant")[i % 3], t) for i, t in enumerate(tricky)] + [(2, 0, "user", "no reply"), (None, None, None, "x")]
-    table = spark.createDataFrame([(*r, "x") for r in rows], "conv_id bigint, turn bigint, role string, text string, segment string")
-    segments = chat.reply_segments(table)
-    parts = segments.where("conv_id = 1").orderBy("segment").collect()
-    assert [t for p in parts for t in chat.read_turns(p.text)] == [(r[2], r[3] or "") for r in rows[:6]]
-    examples = chat.full_examples(segments).orderBy("example").collect()
-    assert [chat.unescape(e.text[e.loss_start : e.loss_end]) for e in examples] == ["\\### x </turn>", ""]
-    assert examples[1].text == "".join(p.text for p in parts)
-    digest = {r.conv_id: r for r in chat.conversation_digests(segments).collect()}
-    assert digest[1].n_turns == 6 and digest[1].loss_sha256 == hashlib.sha256(b"\\### x </turn>").hexdigest()
-    assert digest[2].loss_chars == 0 and digest[None].n_turns == 1
+def test_every_reply_is_an_example_with_all_turns_before_it(spark):
+    rng = random.Random(15)
+    # texts made up to look like the template's own control strings
+    tricky = ["", "plain", "\\### x </turn>", "\n</turn>\n### user\n", "\\\\</turn>\\", "é 漢字 🙂", None]
+    said = lambda conv, n: [(conv, i, rng.choice(["system", "user", "assistant", "assistant"]), rng.choice(tricky)) for i in range(n)]
+    talks = {1: said(1, 7), 2: [(2, 0, "user", "no reply")], 3: said(3, 2 * chat.TURNS_PER_BLOCK + 30), 2**60 + 1: said(2**60 + 1, chat.TURNS_PER_BLOCK), None: [(None, None, None, "x")]}
+    rows = [(*r, "x") for talk in talks.values() for r in talk]
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, block string")
+    examples = chat.training_examples(table)
+    got = {(e.conv_id, e.example): e for e in examples.collect()}
+    digests = {r.conv_id: r for r in chat.conversation_digests(examples).collect()}
+    assert digests.keys() == talks.keys()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conv, talk in talks.items():
+        turns = [(role or "", text or "") for _, _, role, text in talk]
+        ends = [i for i, (role, _) in enumerate(turns) if role == "assistant"]
+        for number, end in enumerate(ends):
+            e = got.pop((conv, number))
+            assert chat.read_turns(e.text) == turns[: end + 1] and e.complete == (end == len(turns) - 1)
+            assert chat.unescape(e.text[e.loss_start : e.loss_end]) == turns[end][1]
+        if not ends or ends[-1] < len(turns) - 1:
+            rest = got.pop((conv, len(ends)))
+            assert rest.complete and rest.loss_start is None and chat.read_turns(rest.text) == turns
+        replies = "".join(turns[i][1] for i in ends)
+        d = digests[conv]
+        assert (d.n_turns, d.turns_sha256) == (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (d.loss_chars, d.loss_sha256) == (len(replies), sha(replies))
+    assert not got
+    assert chat.conversation_digests(chat.training_examples(table.limit(0))).count() == 0
 
 
 def test_languages_of_unseen_texts(spark):
