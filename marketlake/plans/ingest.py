@@ -82,11 +82,9 @@ DATASETS: dict[str, DatasetSpec] = {
         order=("event_time",),
         extra_parts=("index_name",),
     ),
-    # Candles are partitioned by their own time so a revision sent by a run
-    # in the next hour replaces the earlier value instead of sitting beside it.
     "vol_candles": DatasetSpec(
         "volatility_index_snapshot_1m",
-        time_col="timestamp",
+        time_col="snapshot_time",
         key=("currency", "timestamp", "resolution"),
         order=("timestamp",),
         extra_parts=("currency",),
@@ -436,8 +434,13 @@ def ingest_index_prices(spark: SparkSession, base_dir: str, root: str | None = N
 
 
 def ingest_vol_candles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Volatility candle replies -> OHLC rows, later captures revising earlier ones."""
-    return _ingest(spark, base_dir, "vol_candles", root).select(
+    """Volatility candle replies -> OHLC rows, later captures revising earlier ones.
+
+    The lake keeps a candle in the hour of each capture, so that a run writes to
+    its own hour only; one row remains for each candle, from its latest capture.
+    """
+    captures = _ingest(spark, base_dir, "vol_candles", root)
+    return latest_by_key(captures, DATASETS["vol_candles"].key, capture_order("pos")).select(
         "currency",
         "timestamp",
         F.col("resolution").cast("bigint").alias("resolution"),
