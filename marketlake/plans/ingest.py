@@ -11,6 +11,8 @@ forces a re-read of the replies.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,16 +116,22 @@ FEEDS = list(DATASETS)
 _NOT_STORED = ["landed_at", "error", "fail_stage", "fail_reason", "outcome", "reject_reason", "feed"]
 
 
-def staged_by_feed(replies: DataFrame) -> DataFrame:
-    """Replies written once to a folder for each feed.
+@contextmanager
+def staged_by_feed(replies: DataFrame) -> Iterator[DataFrame]:
+    """Replies written once to a folder for each feed, for as long as the block runs.
 
     Jobs over all feeds read their large input a single time this way; each
-    feed then opens its own folder only.
+    feed then opens its own folder only.  The copy is removed at the end, so a
+    job must have computed by then what it returns.
     """
     spark = replies.sparkSession
     path = f"{checkpoint_root(spark)}/replies-{uuid.uuid4().hex}"
-    spread(replies).write.partitionBy("feed").parquet(path)
-    return spark.read.schema(replies.schema).parquet(path)
+    try:
+        spread(replies).write.partitionBy("feed").parquet(path)
+        yield spark.read.schema(replies.schema).parquet(path)
+    finally:
+        copy = spark._jvm.org.apache.hadoop.fs.Path(path)
+        copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)
 
 
 def normalize_feed(replies: DataFrame, feed: str) -> DataFrame:
@@ -456,13 +464,13 @@ def ingest_all_feeds(spark: SparkSession, base_dir: str, root: str | None = None
     """Ingest all nine feeds; return the per-run, per-feed outcome report."""
     configure(spark)
     root = root or new_dir(spark, "lake")
-    replies = staged_by_feed(read_table(spark, base_dir, "responses"))
     reports, bad = None, None
-    for feed in FEEDS:
-        run = ingest_feed(spark, replies, feed, root, quarantine=False)
-        rep, rej = run_report(run.normalized), rejects(run.normalized)
-        reports = rep if reports is None else reports.unionByName(rep)
-        bad = rej if bad is None else bad.unionByName(rej)
+    with staged_by_feed(read_table(spark, base_dir, "responses")) as replies:
+        for feed in FEEDS:
+            run = ingest_feed(spark, replies, feed, root, quarantine=False)
+            rep, rej = run_report(run.normalized), rejects(run.normalized)
+            reports = rep if reports is None else reports.unionByName(rep)
+            bad = rej if bad is None else bad.unionByName(rej)
     # one quarantine upsert for all feeds (rows come from the checkpoints)
     lake.upsert_lake(spark, bad, root, QUARANTINE)
     return reports
@@ -471,11 +479,12 @@ def ingest_all_feeds(spark: SparkSession, base_dir: str, root: str | None = None
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rejected unit of every feed with stage and reason; the lake stays as it is."""
     configure(spark)
-    replies = staged_by_feed(read_table(spark, base_dir, "responses"))
     out = None
-    for feed in FEEDS:
-        bad = rejects(normalize_feed(replies, feed))
-        out = bad if out is None else out.unionByName(bad)
+    with staged_by_feed(read_table(spark, base_dir, "responses")) as replies:
+        for feed in FEEDS:
+            bad = rejects(normalize_feed(replies, feed))
+            out = bad if out is None else out.unionByName(bad)
+        out = out.checkpoint()
     return out.select(
         "reply_id", F.col("position").cast("bigint"), "feed", "run_started_at",
         "requested_currency", "requested_symbol", "stage", "reason",

@@ -70,20 +70,20 @@ _RECORD_NAME = {
 
 def fingerprint_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """SHA-256 of each accepted record's canonical JSON, for every feed."""
-    df = staged_by_feed(replies(spark, base_dir))
     out = None
-    for feed in FEEDS:
-        n = normalize_feed(df, feed).where(F.col("outcome") == "accepted")
-        rows = n.select(
-            F.lit(feed).alias("feed"),
-            "reply_id",
-            F.col("pos").cast("bigint").alias("position"),
-            "run_id",
-            F.col(_RECORD_NAME[feed]).cast("string").alias("record"),
-            "raw_payload_hash",
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out.dropDuplicates(["feed", "reply_id", "position"])
+    with staged_by_feed(replies(spark, base_dir)) as df:
+        for feed in FEEDS:
+            n = normalize_feed(df, feed).where(F.col("outcome") == "accepted")
+            rows = n.select(
+                F.lit(feed).alias("feed"),
+                "reply_id",
+                F.col("pos").cast("bigint").alias("position"),
+                "run_id",
+                F.col(_RECORD_NAME[feed]).cast("string").alias("record"),
+                "raw_payload_hash",
+            )
+            out = rows if out is None else out.unionByName(rows)
+        return out.dropDuplicates(["feed", "reply_id", "position"]).checkpoint()
 
 
 def late_landing_report(spark: SparkSession, base_dir: str) -> DataFrame:
