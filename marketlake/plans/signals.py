@@ -17,7 +17,7 @@ from marketlake.operators.dedupe import latest_by_key
 from marketlake.plans.books import BOOK_KEY, first_level
 from marketlake.plans.ingest import normalize_feed
 from marketlake.plans.reports import index_minutes, minute_gaps, replies, seconds_between
-from marketlake.plans.trades import TRADE_KEY, latest_trades, tape
+from marketlake.plans.trades import TRADE_KEY, latest_trades, tape, trade_bars_1m
 from marketlake.session import configure
 from marketlake.sources.tables import read_table
 
@@ -228,3 +228,31 @@ def lake_changes_since(spark: SparkSession, base_dir: str, since=None) -> DataFr
         F.col("before.mark_price").alias("mark_price_before"),
         F.col("now.mark_price").alias("mark_price_now"),
     )
+
+
+def trade_shocks(spark: SparkSession, base_dir: str, volume_shock: float = 3.0, jump: float = 4.0) -> DataFrame:
+    """Minutes whose volume or price change stands out against the half hour before.
+
+    ``volume_ratio`` compares with the mean volume of the instrument's bars in
+    those 30 minutes, ``jump_ratio`` with the root mean square of their returns;
+    either needs ten of them.  Only earlier minutes count, so later trades never
+    change a row.
+    """
+    configure(spark)
+    by_time = Window.partitionBy("instrument_name").orderBy(F.unix_seconds("minute"))
+    before, past = by_time.rangeBetween(-60, -60), by_time.rangeBetween(-1800, -60)
+    last_close = F.max("close").over(before)
+    moved = F.when((F.col("close") > 0) & (last_close > 0), F.log(F.col("close") / last_close))
+    bars = trade_bars_1m(spark, base_dir).where("minute is not null").select("instrument_name", "minute", "close", "volume")
+    bars = bars.withColumn("log_return", moved)
+    usual, swing = F.avg("volume").over(past), F.sqrt(F.avg(F.col("log_return") * F.col("log_return")).over(past))
+    rated = bars.select(
+        "instrument_name", "minute", "volume", "log_return",
+        F.when((F.count("*").over(past) >= 10) & (usual != 0), F.col("volume") / usual).alias("volume_ratio"),
+        F.when((F.count("log_return").over(past) >= 10) & (swing != 0), F.abs("log_return") / swing).alias("jump_ratio"),
+    )
+    surged, jumped = (F.coalesce(F.col(c) >= least, F.lit(False)) for c, least in (("volume_ratio", volume_shock), ("jump_ratio", jump)))
+    shock = F.when(surged & jumped, "both").when(surged, "volume").when(jumped, "jump")
+    return rated.withColumn("shock", shock).where("shock is not null").select(
+        "instrument_name", "minute", "shock", "volume", "volume_ratio", "log_return", "jump_ratio"
+    )
