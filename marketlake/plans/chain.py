@@ -345,3 +345,43 @@ def metadata_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     cur = F.col("version") == F.max("version").over(Window.partitionBy("instrument_name"))
     return g.select("instrument_name", "valid_from", "valid_to", "days", cur.alias("is_current"), *TRACKED)
+
+
+def fit_iv_smile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Level, skew and curvature of implied volatility for every expiry in each chain capture."""
+    return fit_smiles(U.candidates(chain_once(spark, base_dir), F.to_date("snapshot_time")))
+
+
+def fit_smiles(quotes: DataFrame) -> DataFrame:
+    """Least-squares parabola of ``mark_iv`` over the logarithm of moneyness, per capture and expiry.
+
+    Expiries with fewer than five strikes, or with strikes on one side of the
+    underlying only, give no row.  Values are centred before they are multiplied,
+    and residuals are taken from the fitted curve, so that a close fit keeps its digits.
+    """
+    group = [*CAPTURE, "expiry_date"]
+    smile = Window.partitionBy(*group)
+    x, y = F.log("moneyness"), F.col("mark_iv").cast("double")
+    points = quotes.where((F.col("mark_iv") > 0) & (F.col("moneyness") > 0)).select(*group, "strike", "moneyness", x.alias("x"), y.alias("y"))
+    centred = points.withColumn("x0", F.avg("x").over(smile)).withColumn("y0", F.avg("y").over(smile)).selectExpr("*", "x - x0 u", "y - y0 v")
+    mean = lambda expression: F.avg(F.expr(expression)).over(smile)
+    sums = centred.select(
+        "*", mean("u * u").alias("u2"), mean("u * u * u").alias("u3"), mean("u * u * u * u").alias("u4"), mean("u * v").alias("uv"), mean("u * u * v").alias("u2v"),
+    )
+    fitted = (
+        sums.withColumn("c", F.expr("(u2v - uv * u3 / nullif(u2, 0)) / nullif(u4 - u2 * u2 - u3 * u3 / nullif(u2, 0), 0)"))
+        .withColumn("b", F.expr("(uv - c * u3) / nullif(u2, 0)"))
+        .withColumn("miss", F.expr("v - b * u - c * (u * u - u2)"))
+    )
+    value = lambda expression, name: F.round(F.first(F.expr(expression)), 8).alias(name)
+    return (
+        fitted.groupBy(*group)
+        .agg(
+            F.count("*").alias("contracts"),
+            value("y0 - c * u2 - b * x0 + c * x0 * x0", "level"), value("b - 2 * c * x0", "skew"), value("c", "curvature"),
+            F.round(F.sqrt(F.avg(F.col("miss") * F.col("miss"))), 8).alias("rmse"),
+            F.size(F.collect_set("strike")).alias("strikes"), F.min("moneyness").alias("lowest"), F.max("moneyness").alias("highest"),
+        )
+        .where("strikes >= 5 and lowest < 1 and highest > 1")
+        .drop("strikes", "lowest", "highest")
+    )
