@@ -53,6 +53,20 @@ def test_upsert_replaces_whole_row_and_is_idempotent(spark):
     assert rows(spark, root) == got
 
 
+def test_only_later_batches_replace_folders(spark, monkeypatch):
+    root, modes, write = tempfile.mkdtemp(), [], lake.write_hourly_lake
+
+    def noted(*args, mode="overwrite", **kwargs):
+        modes.append(mode)
+        write(*args, mode=mode, **kwargs)
+
+    monkeypatch.setattr(lake, "write_hourly_lake", noted)
+    for price in (1.0, 2.0):
+        lake.upsert_lake(spark, spark.createDataFrame([("BTC-1", "1", t(7), t(7), price, "a")], COLS), root, SPEC)
+    assert modes == ["append", "overwrite"]
+    assert [r[3] for r in rows(spark, root)] == [2.0]
+
+
 def test_second_batch_keeps_stored_rows_of_a_null_partition(spark):
     root = tempfile.mkdtemp()
     spec = DatasetSpec("null_parts", time_col="snapshot_time", key=("trade_id",), order=("trade_id",), extra_parts=("depth",))
