@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,6 +115,9 @@ QUARANTINE = DatasetSpec(
 
 FEEDS = list(DATASETS)
 
+#: Feeds ingested at the same time: while one commits its folders, others keep the cores busy.
+FEEDS_AT_ONCE = 4
+
 #: Columns of the normalized frame that are bookkeeping, not dataset columns.
 _NOT_STORED = ["landed_at", "error", "fail_stage", "fail_reason", "outcome", "reject_reason", "feed"]
 
@@ -461,16 +467,21 @@ def ingest_vol_candles(spark: SparkSession, base_dir: str, root: str | None = No
 
 
 def ingest_all_feeds(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest all nine feeds; return the per-run, per-feed outcome report."""
+    """Ingest all nine feeds, several at a time; return the per-run, per-feed outcome report.
+
+    Each feed has datasets of its own, so feeds don't wait for each other.  The
+    option tickers go first: a folder per contract and hour takes longest.
+    """
     configure(spark)
     root = root or new_dir(spark, "lake")
-    reports, bad = None, None
-    with staged_by_feed(read_table(spark, base_dir, "responses")) as replies:
-        for feed in FEEDS:
-            run = ingest_feed(spark, replies, feed, root, quarantine=False)
-            rep, rej = run_report(run.normalized), rejects(run.normalized)
-            reports = rep if reports is None else reports.unionByName(rep)
-            bad = rej if bad is None else bad.unionByName(rej)
+    with staged_by_feed(read_table(spark, base_dir, "responses")) as replies, ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
+        started = {
+            feed: pool.submit(inheritable_thread_target(spark)(ingest_feed), spark, replies, feed, root, quarantine=False)
+            for feed in sorted(FEEDS, key=lambda feed: feed != "option_ticker")
+        }
+        runs = [started[feed].result() for feed in FEEDS]
+    reports = reduce(DataFrame.unionByName, [run_report(run.normalized) for run in runs])
+    bad = reduce(DataFrame.unionByName, [rejects(run.normalized) for run in runs])
     # one quarantine upsert for all feeds (rows come from the checkpoints)
     lake.upsert_lake(spark, bad, root, QUARANTINE)
     return reports

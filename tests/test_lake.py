@@ -3,8 +3,10 @@
 import datetime as dt
 import glob
 import os
+import struct
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,6 +69,19 @@ def test_only_later_batches_replace_folders(spark, monkeypatch):
     assert [r[3] for r in rows(spark, root)] == [2.0]
 
 
+def test_damage_is_noticed_without_checksum_files(spark):
+    root = tempfile.mkdtemp()
+    lake.upsert_lake(spark, spark.createDataFrame([("BTC-1", "1", t(7), t(7), 123.456, "a")], COLS), root, SPEC)
+    assert not glob.glob(f"{root}/**/hour=07/*.crc", recursive=True, include_hidden=True)
+    (path,) = glob.glob(f"{root}/**/*.parquet", recursive=True)
+    with open(path, "rb") as file:
+        stored_bytes = file.read()
+    with open(path, "wb") as file:  # damaged on purpose: another price
+        file.write(stored_bytes.replace(struct.pack("<d", 123.456), struct.pack("<d", 123.457), 1))
+    with pytest.raises(Exception, match="(?i)corrupt|checksum|crc"):
+        rows(spark, root)
+
+
 def test_second_batch_keeps_stored_rows_of_a_null_partition(spark):
     root = tempfile.mkdtemp()
     spec = DatasetSpec("null_parts", time_col="snapshot_time", key=("trade_id",), order=("trade_id",), extra_parts=("depth",))
