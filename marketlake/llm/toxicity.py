@@ -1,15 +1,14 @@
 """Toxicity by the nearest labelled examples.
 
-Examples lie in an inverted index of TF-IDF weights, cut into blocks that know
-the largest weight of each term.  A text's best possible cosine with a block
-bounds all of its examples, so blocks are scored from the most promising on
-until no other can hold a nearer neighbour; the neighbours found are exact.
+Examples lie in an inverted index of TF-IDF weights.  A text's cosines with all
+of them are summed over the lists of its terms, so the neighbours found are exact.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,13 +20,10 @@ from marketlake.llm.storage import join_ids, table
 #: Labelled examples of each class in the index, about.
 EXAMPLES = 1_500
 NEIGHBOURS = 15
-BLOCK = 64
 #: A term in more than one of so many examples is stored as a full row of weights, not as a list.
 FREQUENT = 16
 #: Words whose terms a worker remembers.
 REMEMBERED = 500_000
-#: Blocks scored first, to learn how near a neighbour has to be.
-FIRST_BLOCKS = 6
 #: Words are also indexed by their beginning, so that other endings are recognized.
 STEMS = (4, 5)
 #: Chi-square from which a term's uneven spread over the classes is hardly chance.
@@ -65,16 +61,15 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class ExampleIndex:
-    """Block-max inverted index of labelled examples with all of their terms.
+    """Inverted index of labelled examples with all of their terms.
 
     A term weighs by its frequency in the text, by its rarity and by how unevenly
     it is spread over the classes; no term is left out.  For each term the index
-    lists the blocks that have it with its largest weight there, and for each
-    of those entries the examples.
+    lists the examples that have it with its weight there.
     """
 
     def __init__(self, texts: list[str], toxic: np.ndarray, base_rate: float):
-        order = np.argsort(-toxic, kind="stable")  # like examples share blocks, which keeps their bounds tight
+        order = np.argsort(-toxic, kind="stable")
         self.order, self.toxic = order, toxic[order].astype(np.float64)
         self.terms: dict[str, int] = {}
         term, example, count = [], [], []
@@ -91,25 +86,17 @@ class ExampleIndex:
         values = (1 + np.log(np.maximum(count, 1))) * self.weight[term]
         lengths = np.sqrt(np.bincount(example, values**2, minlength=total))
         values = values / np.maximum(lengths, 1e-12)[example]
-        self.blocks = -(-total // BLOCK)
         frequent = np.flatnonzero(seen * FREQUENT > total)
         self.full_row = np.full(size, -1)
         self.full_row[frequent] = np.arange(len(frequent))
-        self.full = np.zeros((len(frequent), self.blocks, BLOCK), dtype=np.float32)
+        self.full = np.zeros((len(frequent), total), dtype=np.float32)
         listed = self.full_row[term] < 0
-        self.full[self.full_row[term[~listed]], example[~listed] // BLOCK, example[~listed] % BLOCK] = values[~listed]
-        self.full_max = self.full.max(axis=2, initial=0)
+        self.full[self.full_row[term[~listed]], example[~listed]] = values[~listed]
         term, example, values = term[listed], example[listed], values[listed]
         place = np.lexsort((example, term))
-        term, self.example, self.value = term[place], example[place].astype(np.int32), values[place].astype(np.float32)
-        entry = term * (self.blocks + 1) + self.example // BLOCK
-        self.entry_start = np.flatnonzero(np.diff(entry, prepend=-1))
-        self.entry_size = np.diff(self.entry_start, append=len(entry))
-        self.entry_block = self.example[self.entry_start] // BLOCK
-        self.entry_max = np.maximum.reduceat(self.value, self.entry_start) if len(entry) else self.value
-        owner = term[self.entry_start]
-        self.term_start = np.searchsorted(owner, np.arange(size))
-        self.term_size = np.bincount(owner, minlength=size)
+        self.example, self.value = example[place].astype(np.int32), values[place].astype(np.float32)
+        self.term_size = np.bincount(term, minlength=size)
+        self.term_start = np.cumsum(self.term_size) - self.term_size
         self.met: dict[str, list[int]] = {}
         self.base_rate = base_rate
         share = self.toxic.mean() if total else 0.5
@@ -138,12 +125,14 @@ class ExampleIndex:
 
     def weigh(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Indexed terms of a text and their weights, of length one."""
-        counts: dict[int, int] = {}
-        for word, n in words(text).items():
-            for row in self._rows(word):
-                counts[row] = counts.get(row, 0) + n
-        rows = np.fromiter(counts.keys(), dtype=np.int64, count=len(counts))
-        values = (1 + np.log(np.fromiter(counts.values(), dtype=np.float64, count=len(counts)))) * self.weight[rows]
+        bag = words(text)
+        found = [self._rows(word) for word in bag]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        rows, first, place = np.unique(np.fromiter(chain.from_iterable(found), dtype=np.int64), return_index=True, return_inverse=True)
+        counts = np.bincount(place, np.repeat(np.fromiter(bag.values(), dtype=np.int64, count=len(bag)), sizes), minlength=len(rows))
+        as_met = np.argsort(first)
+        rows, counts = rows[as_met], counts[as_met]
+        values = (1 + np.log(counts)) * self.weight[rows]
         return rows, values / max(np.linalg.norm(values), 1e-12)
 
     def nearest(self, rows: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,27 +140,14 @@ class ExampleIndex:
         full = self.full_row[rows]
         whole, of_whole = full[full >= 0], values[full >= 0].astype(np.float32)
         rows, values = rows[full < 0], values[full < 0]
-        entries = _ranges(self.term_start[rows], self.term_size[rows])
-        weights = np.repeat(values, self.term_size[rows])
-        blocks = self.entry_block[entries]
-        bounds = of_whole @ self.full_max[whole] + np.bincount(blocks, weights * self.entry_max[entries], minlength=self.blocks)
-        cosines = np.zeros((self.blocks, BLOCK))
-        left = bounds > 0
-        chosen = np.zeros(self.blocks, dtype=bool)
-        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        while chosen.any():
-            left &= ~chosen
-            at = np.flatnonzero(chosen)
-            hit = chosen[blocks]
-            sizes = self.entry_size[entries[hit]]
-            postings = _ranges(self.entry_start[entries[hit]], sizes)
-            listed = np.bincount(self.example[postings], np.repeat(weights[hit], sizes) * self.value[postings], minlength=cosines.size)
-            cosines[at] = listed.reshape(cosines.shape)[at] + np.tensordot(of_whole, self.full[whole[:, None], at], 1)
-            least = np.partition(cosines, -k, axis=None)[-k] if cosines.size > k else 0.0
-            chosen = left & (bounds * (1 + 1e-5) >= least)
-        best = np.argsort(-cosines, axis=None, kind="stable")[:k]
-        best = best[cosines.ravel()[best] > 0]
-        return best, cosines.ravel()[best]
+        sizes = self.term_size[rows]
+        postings = _ranges(self.term_start[rows], sizes)
+        cosines = np.bincount(self.example[postings], np.repeat(values, sizes) * self.value[postings], minlength=len(self.toxic))
+        cosines = cosines + of_whole @ self.full[whole]
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        best = near[np.argsort(-cosines[near], kind="stable")[:k]]
+        return best, cosines[best]
 
     def score(self, text: str | None) -> tuple[float, list[int], list[float]]:
         """Probability of label 1, the examples that voted and their cosines."""

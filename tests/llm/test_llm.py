@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import sys
 import zlib
 from collections import Counter
 
@@ -293,6 +294,21 @@ def test_toxic_neighbours_equal_those_by_plain_cosines():
         assert np.allclose(near, [cosines[index.order[i]] for i in found], atol=1e-6)
 
 
+def test_scoring_takes_one_call_a_word():
+    rng = random.Random(19)
+    texts = [sentence(rng, 200, 5000) for _ in range(200)]
+    index = toxicity.ExampleIndex(texts, np.arange(200) % 2, 0.5)
+    text = " ".join(texts[:20])
+    index.score(text)  # its words are known from here on
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event in ("call", "c_call") else None)
+    try:
+        index.score(text)
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 1.2 * len(set(text.split())) + 200
+
+
 @pytest.mark.parametrize("given, expected", [([], 0), ([0], 0), ([1], 1)])
 def test_toxicity_with_a_class_missing(spark, odd, given, expected):
     _, docs, empty = odd
